@@ -37,4 +37,4 @@ def parse_order_time(col: Column) -> Column:
 
 def text_date(col: Column) -> Column:
     """The calendar date at the start of a ``YYYY-MM-DD...`` text (UTC)."""
-    return F.try_to_date(F.substring(col, 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(col, 1, 10), "yyyy-MM-dd")
