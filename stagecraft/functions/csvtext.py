@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 # A quoted section, doubled quotes included, or an unclosed one up to the end.
 _QUOTED = r'"[^"]*("|$)'
 
-# One field: quoted (with doubled quotes inside) or unquoted, then a comma or
-# the end of the line.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field after its leading comma: quoted (with doubled quotes inside) or
+# unquoted. Lines get a comma in front, so no field match is ever empty.
+_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def drop_line_break(line: Column) -> Column:
@@ -31,7 +31,7 @@ def field_count(line: Column) -> Column:
 def fields(line: Column) -> Column:
     """The fields of a line as an array of text, quotes removed and doubled
     quotes collapsed to one."""
-    raw = F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(

@@ -44,7 +44,7 @@ def hourly_stats(readings: DataFrame) -> DataFrame:
     """Per device and hour of read_at: readings, present values and their
     mean, minimum and maximum."""
     v = present_value(F.col("value"))
-    return readings.groupBy("device_ref", F.date_trunc("hour", F.col("read_at")).alias("hour")).agg(
+    return readings.groupBy("device_ref", hour_of(F.col("read_at")).alias("hour")).agg(
         F.count(F.lit(1)).alias("n_readings"),
         F.count(v).alias("n_values"),
         F.avg(v).alias("mean_value"),
@@ -53,6 +53,14 @@ def hourly_stats(readings: DataFrame) -> DataFrame:
     )
 
 
+def hour_of(ts: Column) -> Column:
+    """A ``timestamp_ntz`` truncated to its hour, independent of the
+    session time zone."""
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0).cast("decimal(8,6)")
+    )
+
+
 def unit_key(unit: Column) -> Column:
     """Unit spelling folded: trimmed and lower-cased (NULL stays NULL)."""
     return F.lower(F.regexp_replace(unit, r"^\s+|\s+$", ""))
