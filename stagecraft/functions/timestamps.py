@@ -38,3 +38,17 @@ def parse_order_time(col: Column) -> Column:
 def text_date(col: Column) -> Column:
     """The calendar date at the start of a ``YYYY-MM-DD...`` text (UTC)."""
     return F.try_to_date(F.substring(col, 1, 10), "yyyy-MM-dd")
+
+
+def as_utc_instant(ntz: Column) -> Column:
+    """A ``timestamp_ntz`` read as a UTC instant (``timestamp``), whatever
+    the session time zone; streaming watermarks need instants."""
+    return F.make_timestamp(
+        F.year(ntz),
+        F.month(ntz),
+        F.dayofmonth(ntz),
+        F.hour(ntz),
+        F.minute(ntz),
+        F.date_part(F.lit("SECOND"), ntz),
+        F.lit("UTC"),
+    )
