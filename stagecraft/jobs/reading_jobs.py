@@ -21,7 +21,11 @@ def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 _LATEST_CTE = """
 latest AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY ingested_at DESC, value DESC NULLS LAST) AS rn
+    SELECT *, row_number() OVER (
+      PARTITION BY reading_id
+      ORDER BY ingested_at DESC, value DESC NULLS LAST, device_ref DESC NULLS LAST, read_at DESC NULLS LAST,
+               unit DESC NULLS LAST, ok DESC NULLS LAST, amount DESC NULLS LAST, labels DESC NULLS LAST,
+               meta DESC NULLS LAST) AS rn
     FROM landed_readings) WHERE rn = 1)"""
 
 LATEST_READINGS_SQL = f"WITH {_LATEST_CTE} SELECT * FROM latest"
