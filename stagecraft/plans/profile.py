@@ -49,25 +49,18 @@ def column_profile_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per column: exact ``n_null`` and a HyperLogLog++ estimate of the
     distinct non-NULL values (relative standard deviation ``rsd``).
 
-    A single aggregation with no shuffle of values: each task keeps one
-    fixed-size sketch per column, so memory does not grow with the data.
-    The estimate is deterministic for the same input.
+    Cells are unpivoted to ``(column_name, value)`` inside each task and
+    reduced to one fixed-size sketch per column and task before the shuffle,
+    so memory does not grow with the data and one sketch aggregate serves
+    every column. The estimate is deterministic for the same input.
     """
-    aggs = []
-    for i, f in enumerate(df.schema.fields):
-        c = col(f.name)
-        aggs.append(F.count_if(c.isNull()).alias(f"null_{i}"))
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"distinct_{i}"))
-    row = df.agg(*aggs)
-    pairs = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.col(f"null_{i}").cast("bigint").alias("n_null"),
-            F.col(f"distinct_{i}").cast("bigint").alias("n_distinct_approx"),
-        )
-        for i, f in enumerate(df.schema.fields)
-    ]
-    return row.select(F.inline(F.array(*pairs)))
+    order = {name: i for i, name in enumerate(df.columns)}
+    profile = unpivot_values(df).groupBy("column_name").agg(
+        F.count_if(F.col("value").isNull()).cast("bigint").alias("n_null"),
+        F.approx_count_distinct("value", rsd).cast("bigint").alias("n_distinct_approx"),
+    )
+    position = F.create_map(*[x for name, i in order.items() for x in (F.lit(name), F.lit(i))])
+    return profile.orderBy(position[F.col("column_name")])
 
 
 def preview_frame(df: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
