@@ -94,6 +94,9 @@ def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/trusted")
 
 
+ORDER_QUARANTINE_SQL = f"WITH {_CLEAN_CTE} SELECT * EXCLUDE (ot) FROM checked WHERE reason IS NOT NULL"
+
+
 def order_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct raw rows that fail cleaning, with the failing column."""
     return order_rules.clean_orders(_orders(spark, tables_dir))[1]

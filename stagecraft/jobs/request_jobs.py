@@ -231,3 +231,13 @@ def missing_dataset_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending stages of requests naming no catalogued dataset, settled
     with the no-data report."""
     return rules.missing_dataset_stages(_log(spark, tables_dir), read_table(spark, tables_dir, "datasets"))
+
+
+def request_schema_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every logged request, the columns and types after each stage,
+    derived from its dataset's header without reading data, and the first
+    stage that could not apply."""
+    from ..plans import schema_chain
+
+    log = rules.distinct_requests(_log(spark, tables_dir))
+    return schema_chain.schema_chains(log, read_table(spark, tables_dir, "datasets"))
