@@ -469,3 +469,13 @@ def buyer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("node").alias("order_ref"), "component", "component_size"
     )
 
+
+
+def imputed_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learned prices for order lines whose price is missing or junk: a
+    gradient-boosted model trained on the lines with valid prices."""
+    from ..plans import imputation
+
+    feats = imputation.features(_orders(spark, tables_dir))
+    model, _ = imputation.train(feats)
+    return imputation.impute(model, feats)
