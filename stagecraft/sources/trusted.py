@@ -1,11 +1,16 @@
-"""A versioned Parquet table in the trusted zone, merged by key.
-
-Each merge writes a complete new version folder ``version=<n>``; Spark
-writes ``_SUCCESS`` only when the job commits, so the current version is the
-highest one carrying that marker. A merge stopped part-way leaves an
-uncommitted folder that readers ignore and the next merge of the same number
-overwrites. Because the merge rule is a maximum per key, merging a batch a
-second time, or batches in another order, gives the same table.
+"""A key-merged Parquet table in the trusted zone.
+
+The merge rule is a maximum per key (see :func:`stagecraft.plans.orders.current_lines`),
+so a merge never needs to rewrite what is already stored: each merge writes
+only its own batch, reduced to one row per key, as a new delta folder
+``version=<n>``. The current table is the per-key maximum over the latest
+compacted copy and the deltas after it; :func:`compact` folds deltas into a
+new compacted copy ``compacted=<n>`` whenever reads should get cheaper.
+
+Spark writes ``_SUCCESS`` only when a write job commits, so a folder without
+it is ignored by readers and overwritten by the next attempt with the same
+number. Merging a batch twice, or batches in another order, gives the same
+table, because the maximum is idempotent, commutative and associative.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..plans.orders import current_lines
 
 VERSION_PREFIX = "version="
+COMPACTED_PREFIX = "compacted="
 
 
 def _fs(spark: SparkSession, path: str):
@@ -23,49 +29,84 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Version numbers whose write committed, in ascending order."""
+def _committed(spark: SparkSession, table_path: str, prefix: str) -> list[int]:
     fs, root, jvm = _fs(spark, table_path)
     if not fs.exists(root):
         return []
     out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[len(VERSION_PREFIX) :]))
+        if status.isDirectory() and name.startswith(prefix):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name[len(prefix) :]))
     return sorted(out)
 
 
+def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
+    """Delta version numbers whose write committed, ascending."""
+    return _committed(spark, table_path, VERSION_PREFIX)
+
+
 def version_path(table_path: str, version: int) -> str:
     return f"{table_path.rstrip('/')}/{VERSION_PREFIX}{version}"
 
 
-def read_current(spark: SparkSession, table_path: str, with_version: bool = False) -> DataFrame | None:
-    """The current version of the table, or ``None`` when none committed."""
+def compacted_path(table_path: str, version: int) -> str:
+    return f"{table_path.rstrip('/')}/{COMPACTED_PREFIX}{version}"
+
+
+def _parts(spark: SparkSession, table_path: str) -> list[str]:
     versions = committed_versions(spark, table_path)
-    if not versions:
+    compacted = [c for c in _committed(spark, table_path, COMPACTED_PREFIX) if c <= (versions[-1] if versions else 0)]
+    base = compacted[-1] if compacted else 0
+    parts = [compacted_path(table_path, base)] if compacted else []
+    return parts + [version_path(table_path, v) for v in versions if v > base]
+
+
+def read_current(spark: SparkSession, table_path: str, with_version: bool = False) -> DataFrame | None:
+    """The current table (per-key maximum over the compacted copy and later
+    deltas), or ``None`` when nothing committed."""
+    parts = _parts(spark, table_path)
+    if not parts:
         return None
-    df = spark.read.parquet(version_path(table_path, versions[-1]))
+    stored = spark.read.parquet(*parts)
+    df = current_lines(stored) if len(parts) > 1 else stored
     return df if with_version else df.drop("_version")
 
 
+def read_latest(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The newest committed version folder read as a whole table — for
+    tables that store a full copy in every version."""
+    versions = committed_versions(spark, table_path)
+    return spark.read.parquet(version_path(table_path, versions[-1])) if versions else None
+
+
 def merge_versions(spark: SparkSession, batch: DataFrame, table_path: str, version: int | None = None) -> int:
-    """Merge order-line versions (with ``_version``) into the table.
+    """Merge order-line versions (with ``_version``) into the table by
+    writing the batch, reduced to one row per key, as the next delta.
 
-    Returns the committed version number. With ``version`` given (a stream's
-    batch number plus one), a version that already committed is left as it is,
-    so replaying a batch changes nothing.
+    Costs one pass over the batch, whatever the table's size. With
+    ``version`` given (a stream's batch number plus one), a version that
+    already committed is left as it is, so replaying a batch changes nothing.
     """
     versions = committed_versions(spark, table_path)
     latest = versions[-1] if versions else 0
-    target = latest + 1 if version is None else version
     if version is not None and version in versions:
         return version
-    if version is not None and version <= latest:
-        raise ValueError(f"version {version} is older than the committed version {latest}")
-    current = read_current(spark, table_path, with_version=True)
-    merged = batch if current is None else current.unionByName(batch)
-    current_lines(merged).write.mode("overwrite").parquet(version_path(table_path, target))
+    target = latest + 1 if version is None else version
+    current_lines(batch).write.mode("overwrite").parquet(version_path(table_path, target))
     return target
+
+
+def compact(spark: SparkSession, table_path: str) -> int | None:
+    """Fold the committed deltas into a compacted copy at the latest
+    version; returns that version (``None`` for an empty table)."""
+    versions = committed_versions(spark, table_path)
+    if not versions:
+        return None
+    latest = versions[-1]
+    if latest in _committed(spark, table_path, COMPACTED_PREFIX):
+        return latest
+    current = read_current(spark, table_path, with_version=True)
+    current.write.mode("overwrite").parquet(compacted_path(table_path, latest))
+    return latest

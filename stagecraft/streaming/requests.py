@@ -159,7 +159,7 @@ def sessions(stream: DataFrame, path: str, checkpoint: str, gap_seconds: int = 1
         version = batch_id + 1
         if version in trusted.committed_versions(spark, path):
             return
-        current = trusted.read_current(spark, path)
+        current = trusted.read_latest(spark, path)
         merged = merge_sessions(current, batch.select("tenant", "received_at"), gap_seconds)
         merged.write.mode("overwrite").parquet(trusted.version_path(path, version))
 
