@@ -6,10 +6,12 @@ needed). ``*_SQL`` constants state the same results in DuckDB, for tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import documents as doc
+from ..functions.timestamps import as_utc_instant
+from ..operators import sessions
 from ..plans import requests as rules
 from ..tables import read_table
 
@@ -144,25 +146,23 @@ FROM numbered GROUP BY tenant, body, burst
 
 def request_bursts(spark: SparkSession, tables_dir: str, gap_seconds: int = 60) -> DataFrame:
     """Client retries collapsed: one row per burst of identical bodies from
-    one tenant, each request at most ``gap_seconds`` after the previous."""
-    reqs = rules.distinct_requests(_log(spark, tables_dir)).select("request_id", "received_at", "tenant", "body")
-    group = [F.col("tenant"), F.xxhash64("body").alias("body_hash"), F.col("body")]
-    w = Window.partitionBy("tenant", "body_hash", "body").orderBy("received_at", "request_id")
-    prev = F.lag("received_at").over(w)
-    starts = F.when(prev >= F.col("received_at") - F.expr(f"INTERVAL {int(gap_seconds)} SECONDS"), 0).otherwise(1)
-    flagged = reqs.select("*", group[1]).withColumn("starts", starts)
-    numbered = flagged.withColumn("burst", F.sum("starts").over(w))
-    first = F.min(F.struct("received_at", "request_id"))
-    return numbered.groupBy("tenant", "body_hash", "body", "burst").agg(
-        first.alias("first"),
+    one tenant, each request at most ``gap_seconds`` after the previous.
+
+    Bursts are found with time buckets one gap wide (see
+    :mod:`stagecraft.operators.sessions`), so a document retried very often
+    never lands in one task."""
+    reqs = rules.distinct_requests(_log(spark, tables_dir)).select(
+        "request_id", "received_at", "tenant", "body", F.xxhash64("body").alias("body_hash")
+    )
+    t = F.unix_micros(as_utc_instant(F.col("received_at")))
+    keyed = sessions.gap_sessions(reqs, ["tenant", "body_hash", "body"], t, "request_id", gap_seconds)
+    bursts = keyed.groupBy("tenant", "body_hash", "body", "_session").agg(
+        F.min("received_at").alias("received_at"),
         (F.count(F.lit(1)) - 1).cast("int").alias("n_retries"),
         F.max("received_at").alias("last_received_at"),
-    ).select(
-        F.col("first.request_id").alias("request_id"),
-        "tenant",
-        F.col("first.received_at").alias("received_at"),
-        "n_retries",
-        "last_received_at",
+    )
+    return bursts.select(
+        F.col("_session.id").alias("request_id"), "tenant", "received_at", "n_retries", "last_received_at"
     )
 
 

@@ -116,7 +116,8 @@ def merge_sessions(existing: DataFrame | None, requests: DataFrame, gap_seconds:
     Sessions and new requests are intervals; per tenant, in start order, an
     interval joins the running session unless it starts more than
     ``gap_seconds`` after the latest end so far. A late request can thus
-    bridge two sessions. Only tenants with new requests are recomputed.
+    bridge two sessions. Only sessions within one gap of a tenant's new
+    requests are recomputed; the rest are copied.
     """
     new = requests.select(
         "tenant",
@@ -127,9 +128,13 @@ def merge_sessions(existing: DataFrame | None, requests: DataFrame, gap_seconds:
     if existing is None:
         untouched, pieces = None, new
     else:
-        tenants = new.select("tenant").distinct()
-        untouched = existing.join(tenants, "tenant", "left_anti")
-        pieces = existing.join(tenants, "tenant", "left_semi").unionByName(new)
+        # Only sessions within one gap of a tenant's new requests can change.
+        gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
+        span = new.groupBy("tenant").agg(F.min("session_start").alias("_lo"), F.max("session_end").alias("_hi"))
+        near = (F.col("session_end") >= F.col("_lo") - gap) & (F.col("session_start") <= F.col("_hi") + gap)
+        tagged = existing.join(span, "tenant", "left").withColumn("_near", F.coalesce(near, F.lit(False)))
+        untouched = tagged.where(~F.col("_near")).drop("_lo", "_hi", "_near")
+        pieces = tagged.where(F.col("_near")).drop("_lo", "_hi", "_near").unionByName(new)
     order = Window.partitionBy("tenant").orderBy("session_start", "session_end")
     reach = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
