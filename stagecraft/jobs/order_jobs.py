@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,10 +78,18 @@ def _scratch(spark: SparkSession, name: str) -> str:
 
 def write_clean_orders(raw: DataFrame, trusted_path: str, quarantine_path: str, mode: str = "error") -> None:
     """Write valid typed rows to ``trusted_path`` and failing raw rows with
-    their reason to ``quarantine_path``, both as Parquet."""
-    valid, quarantine = order_rules.clean_orders(raw)
-    valid.select(*order_rules.TRUSTED_COLUMNS).write.mode(mode).parquet(trusted_path)
-    quarantine.write.mode(mode).parquet(quarantine_path)
+    their reason to ``quarantine_path``, both as Parquet.
+
+    The deduplicated, checked rows feed both writes, so they are kept
+    (memory, spilling to disk) for the second write instead of repeating the
+    shuffle, and released afterwards."""
+    checked = order_rules.checked_orders(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid, quarantine = order_rules.split_checked(checked)
+        valid.select(*order_rules.TRUSTED_COLUMNS).write.mode(mode).parquet(trusted_path)
+        quarantine.write.mode(mode).parquet(quarantine_path)
+    finally:
+        checked.unpersist()
 
 
 def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

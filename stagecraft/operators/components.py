@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
 
 def linked_components(edges: DataFrame, checkpoint: bool = True, max_rounds: int = 10_000) -> DataFrame:
     """``(node, component, component_size)`` for every distinct non-NULL node.
@@ -24,6 +26,7 @@ def linked_components(edges: DataFrame, checkpoint: bool = True, max_rounds: int
     nodes = edges.where(F.col("node").isNotNull()).select("node").distinct()
     links = edges.where(F.col("node").isNotNull() & F.col("link").isNotNull()).select("node", "link").distinct()
     if checkpoint:
+        checkpoint_dir(edges.sparkSession)
         links = links.checkpoint()
     labels = links.select("node").distinct().withColumn("label", F.col("node"))
     for _ in range(max_rounds):

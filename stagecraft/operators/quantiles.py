@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
 
 def ranked_values(df: DataFrame, group: str, value: str, checkpoint: bool = True) -> DataFrame:
     """``(group, value, rank, n)``: the 1-based rank of every non-NULL value
@@ -22,6 +24,8 @@ def ranked_values(df: DataFrame, group: str, value: str, checkpoint: bool = True
     ordered = values.orderBy(F.col("g").asc_nulls_first(), F.col("v").asc()).select(
         "g", "v", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("pos")
     )
+    if checkpoint:
+        checkpoint_dir(df.sparkSession)
     ordered = ordered.checkpoint() if checkpoint else ordered.cache()
     per_part = ordered.groupBy("part", "g").agg(F.count(F.lit(1)).alias("c"), F.min("pos").alias("first"))
     w = Window.partitionBy("g").orderBy("part").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -140,7 +140,11 @@ def clean_orders(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     the hidden ``_version`` ordering column used by merges; ``quarantine`` is
     the raw row with its ``reason``.
     """
-    checked = checked_orders(raw)
+    return split_checked(checked_orders(raw))
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(valid, quarantine)`` from rows already carrying ``reason``."""
     valid = checked.where(F.col("reason").isNull()).select(*typed_columns(), version_key().alias("_version"))
     quarantine = checked.where(F.col("reason").isNotNull())
     return valid, quarantine

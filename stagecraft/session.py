@@ -28,8 +28,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="stagecraft-ckpt-"))
+    checkpoint_dir(spark)
     return spark
 
 
@@ -37,9 +36,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and scratch tables.
 
     Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory); jobs never fall back to a machine-local folder.
+    checkpoint directory). Only a local-mode session without one gets a new
+    temporary folder; on a cluster a missing setting is an error, since a
+    machine-local folder would not survive the loss of an executor.
     """
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if path:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(path)
+        return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
         raise RuntimeError("no checkpoint folder is configured (spark.checkpoint.dir)")
-    return path
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="stagecraft-ckpt-"))
+    return sc.getCheckpointDir()

@@ -8,12 +8,13 @@ landing time lets Spark forget rows once no repeat can still arrive.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.timestamps import parse_space_time
 from ..plans import orders as rules
 from ..sources import trusted
-from ..functions.timestamps import parse_space_time
 from . import sinks
 
 DEFAULT_DELAY = "3 days"
@@ -40,9 +41,13 @@ def landing_to_trusted(
     ``quarantine_path``. Returns the started query."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        valid, quarantine = rules.clean_orders(batch)
-        sinks.write_batch(valid.select(*rules.TRUSTED_COLUMNS), trusted_path, batch_id)
-        sinks.write_batch(quarantine, quarantine_path, batch_id)
+        checked = rules.checked_orders(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            valid, quarantine = rules.split_checked(checked)
+            sinks.write_batch(valid.select(*rules.TRUSTED_COLUMNS), trusted_path, batch_id)
+            sinks.write_batch(quarantine, quarantine_path, batch_id)
+        finally:
+            checked.unpersist()
 
     writer = _deduplicated(stream, delay).writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()

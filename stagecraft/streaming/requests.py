@@ -9,6 +9,7 @@ watermark is released, so memory stays bounded on an endless log.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,13 +96,16 @@ def quarantine(stream: DataFrame, valid_path: str, quarantine_path: str, checkpo
     rule they break."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.join(rules.validation(batch), "request_id")
-        sinks.write_batch(checked.where(F.col("is_valid")).drop("is_valid", "reason", "n_stages"), valid_path, batch_id)
-        sinks.write_batch(
-            checked.where(~F.col("is_valid")).select("request_id", "reason", "received_at", "tenant"),
-            quarantine_path,
-            batch_id,
-        )
+        checked = batch.join(rules.validation(batch), "request_id").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            sinks.write_batch(checked.where(F.col("is_valid")).drop("is_valid", "reason", "n_stages"), valid_path, batch_id)
+            sinks.write_batch(
+                checked.where(~F.col("is_valid")).select("request_id", "reason", "received_at", "tenant"),
+                quarantine_path,
+                batch_id,
+            )
+        finally:
+            checked.unpersist()
 
     deduped = deduplicated(stream, delay).select("request_id", "received_at", "tenant", "data_id", "body")
     writer = deduped.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
