@@ -16,6 +16,7 @@ import copy
 import json
 from collections.abc import Callable, Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -28,35 +29,48 @@ Reader = Callable[[str], "DataFrame | None"]
 
 def refresh(request: Mapping, read: Reader, replay: bool = False, with_report: bool = True) -> dict:
     """Annotated copy of ``request``; ``read(data_id)`` returns the dataset
-    or ``None`` when it does not exist."""
+    or ``None`` when it does not exist.
+
+    Each profiled stage runs three actions (count, report, preview). Its
+    result is persisted (memory, spilling to disk) before them, so they and
+    every later stage start from it instead of recomputing the earlier
+    stages; everything persisted is released before returning.
+    """
     out = copy.deepcopy(dict(request))
     stages = out.get("stages") or []
     df = read(out.get("data_id")) if isinstance(out.get("data_id"), str) else None
-    for i, stage in enumerate(stages):
-        attr = stage.setdefault("attribute", {})
-        meta = attr.get("meta")
-        if not isinstance(meta, dict):
-            meta = attr["meta"] = {}
-        pending = attr.get("status") == "update"
-        if df is None:
-            if pending:
-                meta["report"] = [NO_DATA_REPORT]
-                attr["status"] = "state"
-            continue
-        if not pending and not replay:
-            continue
-        try:
-            df = apply_stage(df, stage, i)
-        except Exception as exc:
-            meta["report"] = [f"stage {i} ({attr.get('type')}) failed: {exc}"]
-            break
-        if not pending:
-            continue
-        meta["schema"] = schema_of(df)
-        meta["shape"] = {"rows": df.count(), "columns": len(df.columns)}
-        meta["report"] = report_lines(df) if with_report else []
-        attr["data"] = preview(df)
-        attr["status"] = "state"
+    held: list[DataFrame] = []
+    try:
+        for i, stage in enumerate(stages):
+            attr = stage.setdefault("attribute", {})
+            meta = attr.get("meta")
+            if not isinstance(meta, dict):
+                meta = attr["meta"] = {}
+            pending = attr.get("status") == "update"
+            if df is None:
+                if pending:
+                    meta["report"] = [NO_DATA_REPORT]
+                    attr["status"] = "state"
+                continue
+            if not pending and not replay:
+                continue
+            try:
+                df = apply_stage(df, stage, i)
+            except Exception as exc:
+                meta["report"] = [f"stage {i} ({attr.get('type')}) failed: {exc}"]
+                break
+            if not pending:
+                continue
+            df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(df)
+            meta["schema"] = schema_of(df)
+            meta["shape"] = {"rows": df.count(), "columns": len(df.columns)}
+            meta["report"] = report_lines(df) if with_report else []
+            attr["data"] = preview(df)
+            attr["status"] = "state"
+    finally:
+        for frame in held:
+            frame.unpersist()
     return out
 
 
