@@ -3,9 +3,11 @@
 Input is a bipartite edge list ``(node, link)``: two nodes are connected
 when they share a link value (for example two orders with one buyer address).
 Every node gets the smallest node id of its component, found by alternating
-minimum-label propagation between nodes and links. Each round is two
-combinable aggregations and two equi-joins; the loop stops when no label
-changes, so the number of rounds follows the graph's diameter, not its size.
+minimum-label propagation between nodes and links, with one pointer jump per
+round (a node takes its label's own label, which is also in its component,
+so label paths halve). Each round is two combinable aggregations and three
+equi-joins; the loop stops when no label changes, so the number of rounds
+follows the graph's diameter, not its size.
 Lineage is cut with ``checkpoint()`` every round so long chains do not grow
 the plan.
 """
@@ -32,11 +34,14 @@ def linked_components(edges: DataFrame, checkpoint: bool = True, max_rounds: int
     for _ in range(max_rounds):
         link_label = links.join(labels, "node").groupBy("link").agg(F.min("label").alias("label"))
         proposed = links.join(link_label, "link").groupBy("node").agg(F.min("label").alias("proposed"))
-        updated = labels.join(proposed, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-            (F.col("proposed") < F.col("label")).alias("changed"),
+        step = labels.join(proposed, "node", "left").select(
+            "node", "label", F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("new")
         )
+        hop = step.select(F.col("node").alias("hop_node"), F.col("new").alias("hop_label"))
+        jumped = step.join(hop, step["new"] == hop["hop_node"], "left").select(
+            "node", "label", F.least(F.col("new"), F.coalesce(F.col("hop_label"), F.col("new"))).alias("new")
+        )
+        updated = jumped.select("node", F.col("new").alias("label"), (F.col("new") < F.col("label")).alias("changed"))
         updated = updated.checkpoint() if checkpoint else updated.cache()
         if updated.where(F.col("changed")).limit(1).count() == 0:
             labels = updated.select("node", "label")
