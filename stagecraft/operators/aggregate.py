@@ -11,10 +11,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.numbers import as_double
 from .names import StageError, col, dtype_of, require_unique
+from .quantiles import exact_median
 
 
 def row_count(df: DataFrame, column: str | None, ascending: bool = False) -> DataFrame:
@@ -34,6 +34,7 @@ def row_count(df: DataFrame, column: str | None, ascending: bool = False) -> Dat
 
 # Aggregate names a group_data stage accepts, and how each is computed.
 # "numeric" aggregates read text columns as numbers (junk becomes NULL).
+# group_data computes "median" through the distributed exact median instead.
 _NUMERIC = {
     "sum": F.sum,
     "mean": F.avg,
@@ -79,20 +80,45 @@ def group_data(
     Output: the keys, then ``{column}_{function}`` in the order given. NULL
     keys form a group, NULL inputs are ignored, and no keys means one global
     row. Numeric aggregates on text read the text as a number.
+
+    Medians are exact but never gather a group in one task: they come from
+    :func:`stagecraft.operators.quantiles.exact_median` and are joined back
+    on the group key. All other aggregates combine inside each task.
     """
     keys = [str(k) for k in (keys or [])]
     for k in keys:
         dtype_of(df, k)
-    exprs = []
+    plain, medians, names = [], [], []
     for column, functions in aggregates.items():
         if isinstance(functions, str):
             functions = [functions]
         for fn in functions:
-            exprs.append(aggregate_expr(df, str(column), fn).alias(f"{column}_{fn}"))
-    if not exprs:
+            name = f"{column}_{fn}"
+            names.append(name)
+            if str(fn).lower() == "median":
+                medians.append((str(column), name))
+            else:
+                plain.append(aggregate_expr(df, str(column), fn).alias(name))
+    if not names:
         raise StageError("group_data needs at least one aggregate")
-    require_unique(keys + [f"{c}_{fn}" for c, fns in aggregates.items() for fn in ([fns] if isinstance(fns, str) else fns)])
-    return df.groupBy(*[col(k) for k in keys]).agg(*exprs)
+    require_unique(keys + names)
+    if not medians:
+        return df.groupBy(*[col(k) for k in keys]).agg(*plain)
+
+    group = F.struct(*[col(k).alias(f"k{i}") for i, k in enumerate(keys)]) if keys else F.lit(0)
+    base = df.withColumn("_group", group)
+    key_cols = [col(k) for k in keys]
+    if plain:
+        result = base.groupBy("_group", *key_cols).agg(*plain)
+    else:
+        result = base.select("_group", *key_cols).distinct()
+    for column, name in medians:
+        values = base.select("_group", as_double(col(column), dtype_of(df, column)).alias("_value"))
+        med = exact_median(values, "_group", "_value").select(
+            F.col("_group").alias("_median_group"), F.col("median_value").alias(name)
+        )
+        result = result.join(med, result["_group"].eqNullSafe(med["_median_group"]), "left").drop("_median_group")
+    return result.select(*key_cols, *[col(n) for n in names])
 
 
 def drop_duplicates(
@@ -134,7 +160,3 @@ def drop_duplicates(
     orders = [(col(c).desc_nulls_last() if d else col(c).asc_nulls_first()) for c, d in order_by]
     w = Window.partitionBy(*[col(k) for k in keys]).orderBy(*orders)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
-
-
-def count_rows(df: DataFrame) -> Column:
-    return F.count(F.lit(1)).cast(T.LongType())
