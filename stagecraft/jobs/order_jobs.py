@@ -379,36 +379,32 @@ FROM landed_orders"""
 
 def column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The narrowest of int, bigint, double, timestamp or string that every
-    non-NULL value of each column fits, with no trimming. One pass."""
-    orders = _orders(spark, tables_dir)
-    aggs = []
-    for i, c in enumerate(RAW):
-        v = F.col(c)
-        is_int_text = v.rlike(STRICT_INTEGER_PATTERN)
-        aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.count_if(v.isNotNull() & ~(is_int_text & v.try_cast("int").isNotNull())).alias(f"int{i}"),
-            F.count_if(v.isNotNull() & ~(is_int_text & v.try_cast("bigint").isNotNull())).alias(f"big{i}"),
-            F.count_if(v.isNotNull() & ~v.rlike(STRICT_NUMBER_PATTERN)).alias(f"dbl{i}"),
-            F.count_if(v.isNotNull() & parse_space_time(v).isNull()).alias(f"ts{i}"),
-        ]
-    wide = orders.agg(*aggs)
-
-    def kind(i):
-        return (
-            F.when(F.col(f"n{i}") == 0, "string")
-            .when(F.col(f"int{i}") == 0, "int")
-            .when(F.col(f"big{i}") == 0, "bigint")
-            .when(F.col(f"dbl{i}") == 0, "double")
-            .when(F.col(f"ts{i}") == 0, "timestamp")
-            .otherwise("string")
-        )
+    non-NULL value of each column fits, with no trimming.
 
-    rows = [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").cast("bigint").alias("n_values"), kind(i).alias("inferred_type"))
-        for i, c in enumerate(RAW)
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+    Cells are unpivoted to ``(column_name, value)`` and counted per column
+    in one aggregation that combines inside each task; a column fits a type
+    when no value fails it."""
+    orders = _orders(spark, tables_dir)
+    v = F.col("value")
+    is_int_text = v.rlike(STRICT_INTEGER_PATTERN)
+    fails = orders.select(F.posexplode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in RAW
+    ])).alias("position", "cell")).select("position", "cell.*").groupBy("position", "column_name").agg(
+        F.count(v).alias("n_values"),
+        F.count_if(v.isNotNull() & ~(is_int_text & v.try_cast("int").isNotNull())).alias("not_int"),
+        F.count_if(v.isNotNull() & ~(is_int_text & v.try_cast("bigint").isNotNull())).alias("not_bigint"),
+        F.count_if(v.isNotNull() & ~v.rlike(STRICT_NUMBER_PATTERN)).alias("not_double"),
+        F.count_if(v.isNotNull() & parse_space_time(v).isNull()).alias("not_timestamp"),
+    )
+    kind = (
+        F.when(F.col("n_values") == 0, "string")
+        .when(F.col("not_int") == 0, "int")
+        .when(F.col("not_bigint") == 0, "bigint")
+        .when(F.col("not_double") == 0, "double")
+        .when(F.col("not_timestamp") == 0, "timestamp")
+        .otherwise("string")
+    )
+    return fails.orderBy("position").select("column_name", F.col("n_values").cast("bigint"), kind.alias("inferred_type"))
 
 
 TAG_WIDTH_BY_FILE_SQL = """
