@@ -4,11 +4,11 @@ Input is a bipartite edge list ``(node, link)``: two nodes are connected
 when they share a link value (for example two orders with one buyer address).
 Every node gets the smallest node id of its component, found by alternating
 minimum-label propagation between nodes and links, with one pointer jump per
-round (a node takes its label's own label, which is also in its component,
-so label paths halve). Each round is two combinable aggregations and three
-equi-joins; the loop stops when no label changes, so the number of rounds
+pass (a node takes its label's own label, which is also in its component,
+so label paths halve). Each pass is two combinable aggregations and three
+equi-joins; the loop stops when no label changes, so the number of passes
 follows the graph's diameter, not its size.
-Lineage is cut with ``checkpoint()`` every round so long chains do not grow
+Lineage is cut with ``checkpoint()`` every pass so long chains do not grow
 the plan.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir
 
 
-def linked_components(edges: DataFrame, checkpoint: bool = True, max_rounds: int = 10_000) -> DataFrame:
+def linked_components(edges: DataFrame, checkpoint: bool = True, max_passes: int = 10_000) -> DataFrame:
     """``(node, component, component_size)`` for every distinct non-NULL node.
 
     NULL links connect nothing; a node without links is its own component.
@@ -31,7 +31,7 @@ def linked_components(edges: DataFrame, checkpoint: bool = True, max_rounds: int
         checkpoint_dir(edges.sparkSession)
         links = links.checkpoint()
     labels = links.select("node").distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
+    for _ in range(max_passes):
         link_label = links.join(labels, "node").groupBy("link").agg(F.min("label").alias("label"))
         proposed = links.join(link_label, "link").groupBy("node").agg(F.min("label").alias("proposed"))
         step = labels.join(proposed, "node", "left").select(

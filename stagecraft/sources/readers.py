@@ -2,8 +2,8 @@
 reader by path suffix.
 
 All readers are Spark data sources or text scans, so files are split and
-read in parallel; nothing is read on the driver except, for CSV, the header
-line that names the columns.
+read in parallel; only the CSV header line that names the columns is read
+ahead of the job.
 """
 
 from __future__ import annotations
