@@ -61,8 +61,7 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01, error: fl
     k = math.ceil(1.0 / error)
     summaries = frequent_item_summaries(df, column, k)
     merged = summaries.groupBy("item").agg(F.sum("n").alias("est"))
-    total = merged.where(F.col("item").isNull()).select(F.col("est").alias("total"))
-    found = merged.where(F.col("item").isNotNull())
-    threshold = F.col("total") * F.lit(min_share - error)
-    out = found.join(F.broadcast(total), how="inner", on=F.lit(True)).where(F.col("est") >= threshold)
-    return out.select(F.col("item").alias(column), F.col("est").cast("bigint").alias("est_count"))
+    # The row count arrives as one scalar subquery over the merged summaries.
+    threshold = merged.where(F.col("item").isNull()).select(F.col("est") * F.lit(min_share - error)).scalar()
+    found = merged.where(F.col("item").isNotNull() & (F.col("est") >= threshold))
+    return found.select(F.col("item").alias(column), F.col("est").cast("bigint").alias("est_count"))
