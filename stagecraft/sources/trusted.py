@@ -5,7 +5,10 @@ so a merge never needs to rewrite what is already stored: each merge writes
 only its own batch, reduced to one row per key, as a new delta folder
 ``version=<n>``. The current table is the per-key maximum over the latest
 compacted copy and the deltas after it; :func:`compact` folds deltas into a
-new compacted copy ``compacted=<n>`` whenever reads should get cheaper.
+new compacted copy ``compacted=<n>``. A merge compacts by itself once
+``compact_after`` deltas have piled up since the last compacted copy, so a
+read never scans more than that many deltas on top of one copy, and the
+O(table) rewrite is paid once per ``compact_after`` merges.
 
 Spark writes ``_SUCCESS`` only when a write job commits, so a folder without
 it is ignored by readers and overwritten by the next attempt with the same
@@ -55,7 +58,9 @@ def compacted_path(table_path: str, version: int) -> str:
     return f"{table_path.rstrip('/')}/{COMPACTED_PREFIX}{version}"
 
 
-def _parts(spark: SparkSession, table_path: str) -> list[str]:
+def table_parts(spark: SparkSession, table_path: str) -> list[str]:
+    """Folders a read combines: the latest compacted copy, then every
+    committed delta after it."""
     versions = committed_versions(spark, table_path)
     compacted = [c for c in _committed(spark, table_path, COMPACTED_PREFIX) if c <= (versions[-1] if versions else 0)]
     base = compacted[-1] if compacted else 0
@@ -66,7 +71,7 @@ def _parts(spark: SparkSession, table_path: str) -> list[str]:
 def read_current(spark: SparkSession, table_path: str, with_version: bool = False) -> DataFrame | None:
     """The current table (per-key maximum over the compacted copy and later
     deltas), or ``None`` when nothing committed."""
-    parts = _parts(spark, table_path)
+    parts = table_parts(spark, table_path)
     if not parts:
         return None
     stored = spark.read.parquet(*parts)
@@ -81,13 +86,30 @@ def read_latest(spark: SparkSession, table_path: str) -> DataFrame | None:
     return spark.read.parquet(version_path(table_path, versions[-1])) if versions else None
 
 
-def merge_versions(spark: SparkSession, batch: DataFrame, table_path: str, version: int | None = None) -> int:
+def pending_deltas(spark: SparkSession, table_path: str) -> int:
+    """How many committed deltas a read applies on top of the latest
+    compacted copy."""
+    versions = committed_versions(spark, table_path)
+    compacted = _committed(spark, table_path, COMPACTED_PREFIX)
+    base = compacted[-1] if compacted else 0
+    return sum(1 for v in versions if v > base)
+
+
+def merge_versions(
+    spark: SparkSession,
+    batch: DataFrame,
+    table_path: str,
+    version: int | None = None,
+    compact_after: int | None = 32,
+) -> int:
     """Merge order-line versions (with ``_version``) into the table by
     writing the batch, reduced to one row per key, as the next delta.
 
-    Costs one pass over the batch, whatever the table's size. With
-    ``version`` given (a stream's batch number plus one), a version that
-    already committed is left as it is, so replaying a batch changes nothing.
+    Costs one pass over the batch, whatever the table's size, except every
+    ``compact_after`` merges, when the deltas are folded into a compacted
+    copy (``None`` never compacts). With ``version`` given (a stream's batch
+    number plus one), a version that already committed is left as it is, so
+    replaying a batch changes nothing.
     """
     versions = committed_versions(spark, table_path)
     latest = versions[-1] if versions else 0
@@ -95,6 +117,8 @@ def merge_versions(spark: SparkSession, batch: DataFrame, table_path: str, versi
         return version
     target = latest + 1 if version is None else version
     current_lines(batch).write.mode("overwrite").parquet(version_path(table_path, target))
+    if compact_after is not None and pending_deltas(spark, table_path) >= compact_after:
+        compact(spark, table_path)
     return target
 
 

@@ -10,7 +10,7 @@ watermark is released, so memory stays bounded on an endless log.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import documents as doc
@@ -112,55 +112,166 @@ def quarantine(stream: DataFrame, valid_path: str, quarantine_path: str, checkpo
     return _start(writer, trigger_once)
 
 
-def merge_sessions(existing: DataFrame | None, requests: DataFrame, gap_seconds: int) -> DataFrame:
-    """Sessions after adding ``requests`` (``tenant, received_at``) to the
-    ``existing`` sessions (``tenant, session_start, session_end,
-    n_requests``).
-
-    Sessions and new requests are intervals; per tenant, in start order, an
-    interval joins the running session unless it starts more than
-    ``gap_seconds`` after the latest end so far. A late request can thus
-    bridge two sessions. Only sessions within one gap of a tenant's new
-    requests are recomputed; the rest are copied.
-    """
-    new = requests.select(
+SESSION_KEY = ["tenant", "session_start"]
+
+
+def _gap(gap_seconds: int):
+    return F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
+
+
+def _as_sessions(requests: DataFrame) -> DataFrame:
+    return requests.select(
         "tenant",
         F.col("received_at").alias("session_start"),
         F.col("received_at").alias("session_end"),
         F.lit(1).cast("bigint").alias("n_requests"),
     )
-    if existing is None:
-        untouched, pieces = None, new
-    else:
-        # Only sessions within one gap of a tenant's new requests can change.
-        gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
-        span = new.groupBy("tenant").agg(F.min("session_start").alias("_lo"), F.max("session_end").alias("_hi"))
-        near = (F.col("session_end") >= F.col("_lo") - gap) & (F.col("session_start") <= F.col("_hi") + gap)
-        tagged = existing.join(span, "tenant", "left").withColumn("_near", F.coalesce(near, F.lit(False)))
-        untouched = tagged.where(~F.col("_near")).drop("_lo", "_hi", "_near")
-        pieces = tagged.where(F.col("_near")).drop("_lo", "_hi", "_near").unionByName(new)
+
+
+def _near(existing: DataFrame, new: DataFrame, gap_seconds: int) -> DataFrame:
+    """Existing sessions within one gap of the span of their tenant's new
+    requests: the only ones a merge can change."""
+    span = new.groupBy("tenant").agg(F.min("session_start").alias("_lo"), F.max("session_end").alias("_hi"))
+    near = (F.col("session_end") >= F.col("_lo") - _gap(gap_seconds)) & (
+        F.col("session_start") <= F.col("_hi") + _gap(gap_seconds)
+    )
+    return existing.join(span, "tenant").where(near).drop("_lo", "_hi")
+
+
+def _numbered(pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    # Per tenant, in start order, an interval opens a new session when it
+    # starts more than one gap after the latest end so far.
     order = Window.partitionBy("tenant").orderBy("session_start", "session_end")
     reach = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    gap = F.expr(f"INTERVAL {int(gap_seconds)} SECONDS")
-    starts = F.when(reach.isNull() | (F.col("session_start") > reach + gap), 1).otherwise(0)
-    numbered = pieces.withColumn("_starts", starts).withColumn("_session", F.sum("_starts").over(order))
-    merged = numbered.groupBy("tenant", "_session").agg(
+    starts = F.when(reach.isNull() | (F.col("session_start") > reach + _gap(gap_seconds)), 1).otherwise(0)
+    return pieces.withColumn("_starts", starts).withColumn("_session", F.sum("_starts").over(order))
+
+
+def _folded(numbered: DataFrame) -> DataFrame:
+    return numbered.groupBy("tenant", "_session").agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.sum("n_requests").cast("bigint").alias("n_requests"),
     ).drop("_session")
-    return merged if untouched is None else untouched.unionByName(merged)
 
 
-def sessions(stream: DataFrame, path: str, checkpoint: str, gap_seconds: int = 1800, delay: str = DEFAULT_DELAY, trigger_once: bool = True):
+def fold_sessions(pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    """Fold intervals (``tenant, session_start, session_end, n_requests``)
+    into sessions: per tenant, in start order, an interval joins the running
+    session unless it starts more than ``gap_seconds`` after the latest end
+    so far. A late request can thus bridge two sessions."""
+    return _folded(_numbered(pieces, gap_seconds))
+
+
+def merge_sessions(existing: DataFrame | None, requests: DataFrame, gap_seconds: int) -> DataFrame:
+    """The whole sessions table after adding ``requests`` (``tenant,
+    received_at``) to the ``existing`` sessions (``tenant, session_start,
+    session_end, n_requests``). Only sessions near a tenant's new requests
+    are folded again; the rest are copied."""
+    new = _as_sessions(requests)
+    if existing is None:
+        return fold_sessions(new, gap_seconds)
+    near = _near(existing, new, gap_seconds)
+    untouched = existing.join(near.select(*SESSION_KEY), SESSION_KEY, "left_anti")
+    return untouched.unionByName(fold_sessions(near.unionByName(new), gap_seconds))
+
+
+def session_changes(existing: DataFrame | None, requests: DataFrame, gap_seconds: int) -> DataFrame:
+    """What adding ``requests`` changes in the sessions table: the folded
+    sessions (``_removed`` false) and a removal row for every nearby session
+    that a fold absorbed into one with an earlier start (``_removed`` true).
+    Its size follows the batch, not the table.
+
+    Both parts come from one numbering of the pieces; the removal rows are
+    stored pieces whose start is not their session's first start, found
+    with a window over the same tenant partitioning, so the stored sessions
+    are read and shuffled once.
+    """
+    new = _as_sessions(requests).withColumn("_stored", F.lit(False))
+    if existing is None:
+        return fold_sessions(new.drop("_stored"), gap_seconds).withColumn("_removed", F.lit(False))
+    near = _near(existing, new, gap_seconds).withColumn("_stored", F.lit(True))
+    numbered = _numbered(near.unionByName(new), gap_seconds)
+    first = F.min("session_start").over(Window.partitionBy("tenant", "_session"))
+    absorbed = (
+        numbered.withColumn("_first", first)
+        .where(F.col("_stored") & (F.col("session_start") > F.col("_first")))
+        .select("tenant", "session_start", "session_end", "n_requests", F.lit(True).alias("_removed"))
+    )
+    folded = _folded(numbered.drop("_stored")).withColumn("_removed", F.lit(False))
+    return folded.unionByName(absorbed)
+
+
+def _resolve_sessions(stored: DataFrame) -> DataFrame:
+    # Newest version per session key; a removal row hides the session. The
+    # maximum over a struct is combined map-side, so a busy tenant's rows are
+    # reduced before the shuffle.
+    newest = stored.groupBy(*SESSION_KEY).agg(
+        F.max(F.struct("_version", "_removed", "session_end", "n_requests")).alias("_s")
+    )
+    return newest.where(~F.col("_s._removed")).select(
+        *SESSION_KEY, F.col("_s.session_end").alias("session_end"), F.col("_s.n_requests").alias("n_requests")
+    )
+
+
+def read_sessions(spark, path: str, lo: Column | None = None, hi: Column | None = None) -> DataFrame | None:
+    """The current sessions table at ``path`` (``None`` before the first
+    commit). With ``lo``/``hi`` (constant columns), only sessions that end
+    at or after ``lo`` and start at or before ``hi``.
+
+    The bounds are applied to stored rows before the newest version of each
+    key is chosen, so they reach the Parquet scan. That is safe because a
+    session's start is its key and its end only grows from one version to
+    the next (removal rows carry the end the session had), so when any
+    stored row of a key passes the bounds, its newest row does too.
+    """
+    parts = trusted.table_parts(spark, path)
+    if not parts:
+        return None
+    stored = spark.read.parquet(*parts)
+    if lo is not None:
+        stored = stored.where(F.col("session_end") >= lo)
+    if hi is not None:
+        stored = stored.where(F.col("session_start") <= hi)
+    return _resolve_sessions(stored)
+
+
+def compact_sessions(spark, path: str) -> int | None:
+    """Fold the session deltas into one compacted copy at the latest
+    version; returns that version."""
+    versions = trusted.committed_versions(spark, path)
+    if not versions:
+        return None
+    latest = versions[-1]
+    current = read_sessions(spark, path)
+    current.withColumn("_version", F.lit(latest)).withColumn("_removed", F.lit(False)).write.mode(
+        "overwrite"
+    ).parquet(trusted.compacted_path(path, latest))
+    return latest
+
+
+def sessions(
+    stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    gap_seconds: int = 1800,
+    delay: str = DEFAULT_DELAY,
+    trigger_once: bool = True,
+    compact_after: int | None = 32,
+):
     """Per-tenant request sessions with an inactivity gap of
     ``gap_seconds`` (a request exactly that long after the previous one
-    continues the session), kept as a versioned table at ``path``.
+    continues the session), kept as a versioned table at ``path``; read it
+    with :func:`read_sessions`.
 
-    Batch ``n`` commits version ``n + 1`` (see
-    :mod:`stagecraft.sources.trusted`), so a replayed batch changes nothing
-    and the table is complete after every batch, including sessions that a
-    late request has merged.
+    Batch ``n`` commits delta ``version=<n + 1>`` holding only the sessions
+    its requests touch and removal rows for sessions they merged away (see
+    :mod:`stagecraft.sources.trusted` for the folder layout), so a batch
+    writes in proportion to itself, a replayed batch changes nothing, and the
+    table is complete after every batch. Only stored sessions within one gap
+    of the batch's time span are read back, and the time bounds reach the
+    Parquet scan. Every ``compact_after`` batches the deltas are folded into
+    a compacted copy.
     """
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -168,9 +279,26 @@ def sessions(stream: DataFrame, path: str, checkpoint: str, gap_seconds: int = 1
         version = batch_id + 1
         if version in trusted.committed_versions(spark, path):
             return
-        current = trusted.read_latest(spark, path)
-        merged = merge_sessions(current, batch.select("tenant", "received_at"), gap_seconds)
-        merged.write.mode("overwrite").parquet(trusted.version_path(path, version))
+        requests = batch.select("tenant", "received_at").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            # The batch's time span widened by one gap, as text in the
+            # session time zone and cast back, so the bounds are constants
+            # of the column's own type.
+            span = requests.agg(
+                (F.min("received_at") - _gap(gap_seconds)).cast("string").alias("lo"),
+                (F.max("received_at") + _gap(gap_seconds)).cast("string").alias("hi"),
+            ).first()
+            if span["lo"] is None:
+                return
+            kind = requests.schema["received_at"].dataType
+            lo, hi = F.lit(span["lo"]).cast(kind), F.lit(span["hi"]).cast(kind)
+            existing = read_sessions(spark, path, lo, hi)
+            changes = session_changes(existing, requests, gap_seconds).withColumn("_version", F.lit(version))
+            changes.write.mode("overwrite").parquet(trusted.version_path(path, version))
+        finally:
+            requests.unpersist()
+        if compact_after is not None and trusted.pending_deltas(spark, path) >= compact_after:
+            compact_sessions(spark, path)
 
     deduped = deduplicated(stream, delay).select("request_id", "tenant", "received_at")
     writer = deduped.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)

@@ -75,7 +75,7 @@ def test_late_request_bridges_two_sessions(spark, scratch):
         [(4, _t(10, 25), "t1", "x", body), (2, _t(10, 50), "t1", "x", body)],
     ]
     out = _feed(spark, scratch, REQUEST_SCHEMA, batches, request_streams.sessions)
-    rows = sorted(tuple(r) for r in trusted.read_latest(spark, out).collect())
+    rows = sorted(tuple(r) for r in request_streams.read_sessions(spark, out).collect())
     assert rows == [("t1", _t(10, 0), _t(10, 50), 3), ("t2", _t(9, 0), _t(9, 0), 1)]
 
 
@@ -83,7 +83,7 @@ def test_exact_gap_continues_a_session(spark, scratch):
     body = "{}"
     batches = [[(1, _t(10, 0), "t", "x", body), (2, _t(10, 30), "t", "x", body), (3, _t(11, 1), "t", "x", body)]]
     out = _feed(spark, scratch, REQUEST_SCHEMA, batches, request_streams.sessions)
-    rows = sorted((r["session_start"], r["n_requests"]) for r in trusted.read_latest(spark, out).collect())
+    rows = sorted((r["session_start"], r["n_requests"]) for r in request_streams.read_sessions(spark, out).collect())
     assert rows == [(_t(10, 0), 2), (_t(11, 1), 1)]
 
 
@@ -92,3 +92,45 @@ def test_repeated_log_rows_are_dropped_across_batches(spark, scratch):
     batches = [[(1, _t(10), "t", "x", body), (2, _t(10, 1), "t", "x", body)], [(1, _t(10), "t", "x", body), (3, _t(10, 2), "t", "x", body)]]
     out = _feed(spark, scratch, REQUEST_SCHEMA, batches, request_streams.dedupe_to)
     assert sorted(r["request_id"] for r in sinks.read_appended(spark, out).collect()) == [1, 2, 3]
+
+
+def _python_sessions(rows, gap_minutes):
+    by_tenant = {}
+    for _, at, tenant, _, _ in rows:
+        by_tenant.setdefault(tenant, []).append(at)
+    out = []
+    for tenant, times in by_tenant.items():
+        times.sort()
+        start = end = times[0]
+        n = 1
+        for at in times[1:]:
+            if at - end > dt.timedelta(minutes=gap_minutes):
+                out.append((tenant, start, end, n))
+                start, n = at, 0
+            end = at
+            n += 1
+        out.append((tenant, start, end, n))
+    return sorted(out)
+
+
+def test_session_deltas_and_compaction_match_one_fold(spark, scratch):
+    body = "{}"
+    # Late rows in later batches bridge, extend and split-then-join sessions.
+    minutes = [[0, 40, 200, 310], [20, 95, 150, 400], [70, 120, 260, 285, 365], [5, 330, 460]]
+    batches, seen, rid = [], [], 0
+    for batch in minutes:
+        rows = []
+        for m in batch:
+            for tenant in ("a", "b"):
+                rid += 1
+                rows.append((rid, _t(8) + dt.timedelta(minutes=m + (3 if tenant == "b" else 0)), tenant, "x", body))
+        batches.append(rows)
+        seen.extend(rows)
+
+    def start(stream, out, ckpt):
+        return request_streams.sessions(stream, out, ckpt, compact_after=2)
+
+    out = _feed(spark, scratch, REQUEST_SCHEMA, batches, start)
+    assert trusted.pending_deltas(spark, out) < 2
+    rows = sorted(tuple(r) for r in request_streams.read_sessions(spark, out).collect())
+    assert rows == _python_sessions(seen, 30)

@@ -45,3 +45,14 @@ def test_replayed_version_changes_nothing(spark, odd_dir, scratch):
     assert trusted.merge_versions(spark, valid.limit(5), path, version=1) == 1
     assert trusted.committed_versions(spark, path) == [1]
     assert len(_table(spark, path)) == rules.current_lines(valid).count()
+
+
+def test_merges_compact_by_themselves(spark, odd_dir, scratch):
+    raw = spark.read.parquet(f"{odd_dir}/landed_orders.parquet")
+    valid, _ = rules.clean_orders(raw)
+    batches = [valid.where(F.abs(F.xxhash64("order_ref", "line_no")) % 3 == i) for i in range(3)]
+    path = f"{scratch}/auto"
+    for b in batches:
+        trusted.merge_versions(spark, b, path, compact_after=2)
+    assert trusted.pending_deltas(spark, path) == 1
+    assert _table(spark, path) == rows_of(rules.current_lines(valid).drop("_version"))
