@@ -10,11 +10,12 @@ watermark is released, so memory stays bounded on an endless log.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import documents as doc
 from ..functions.timestamps import as_utc_instant
+from ..operators.sessions import gap_sessions
 from ..plans import requests as rules
 from ..sources import trusted
 from . import sinks
@@ -138,17 +139,25 @@ def _near(existing: DataFrame, new: DataFrame, gap_seconds: int) -> DataFrame:
     return existing.join(span, "tenant").where(near).drop("_lo", "_hi")
 
 
-def _numbered(pieces: DataFrame, gap_seconds: int) -> DataFrame:
-    # Per tenant, in start order, an interval opens a new session when it
-    # starts more than one gap after the latest end so far.
-    order = Window.partitionBy("tenant").orderBy("session_start", "session_end")
-    reach = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    starts = F.when(reach.isNull() | (F.col("session_start") > reach + _gap(gap_seconds)), 1).otherwise(0)
-    return pieces.withColumn("_starts", starts).withColumn("_session", F.sum("_starts").over(order))
+def _micros(c: Column) -> Column:
+    return F.unix_micros(as_utc_instant(c))
 
 
-def _folded(numbered: DataFrame) -> DataFrame:
-    return numbered.groupBy("tenant", "_session").agg(
+def _keyed(pieces: DataFrame, gap_seconds: int) -> DataFrame:
+    # Intervals in (start, end) order per tenant; see
+    # stagecraft.operators.sessions for why no tenant lands in one task.
+    return gap_sessions(
+        pieces,
+        ["tenant"],
+        _micros(F.col("session_start")),
+        "session_end",
+        gap_seconds,
+        end_micros=_micros(F.col("session_end")),
+    )
+
+
+def _folded(keyed: DataFrame) -> DataFrame:
+    return keyed.groupBy("tenant", "_session").agg(
         F.min("session_start").alias("session_start"),
         F.max("session_end").alias("session_end"),
         F.sum("n_requests").cast("bigint").alias("n_requests"),
@@ -160,7 +169,7 @@ def fold_sessions(pieces: DataFrame, gap_seconds: int) -> DataFrame:
     into sessions: per tenant, in start order, an interval joins the running
     session unless it starts more than ``gap_seconds`` after the latest end
     so far. A late request can thus bridge two sessions."""
-    return _folded(_numbered(pieces, gap_seconds))
+    return _folded(_keyed(pieces, gap_seconds))
 
 
 def merge_sessions(existing: DataFrame | None, requests: DataFrame, gap_seconds: int) -> DataFrame:
@@ -182,23 +191,18 @@ def session_changes(existing: DataFrame | None, requests: DataFrame, gap_seconds
     that a fold absorbed into one with an earlier start (``_removed`` true).
     Its size follows the batch, not the table.
 
-    Both parts come from one numbering of the pieces; the removal rows are
-    stored pieces whose start is not their session's first start, found
-    with a window over the same tenant partitioning, so the stored sessions
-    are read and shuffled once.
+    Both parts come from one numbering of the pieces: the removal rows are
+    stored pieces that start after the first start of their session.
     """
     new = _as_sessions(requests).withColumn("_stored", F.lit(False))
     if existing is None:
         return fold_sessions(new.drop("_stored"), gap_seconds).withColumn("_removed", F.lit(False))
     near = _near(existing, new, gap_seconds).withColumn("_stored", F.lit(True))
-    numbered = _numbered(near.unionByName(new), gap_seconds)
-    first = F.min("session_start").over(Window.partitionBy("tenant", "_session"))
-    absorbed = (
-        numbered.withColumn("_first", first)
-        .where(F.col("_stored") & (F.col("session_start") > F.col("_first")))
-        .select("tenant", "session_start", "session_end", "n_requests", F.lit(True).alias("_removed"))
+    keyed = _keyed(near.unionByName(new), gap_seconds)
+    absorbed = keyed.where(F.col("_stored") & (_micros(F.col("session_start")) > F.col("_session.t"))).select(
+        "tenant", "session_start", "session_end", "n_requests", F.lit(True).alias("_removed")
     )
-    folded = _folded(numbered.drop("_stored")).withColumn("_removed", F.lit(False))
+    folded = _folded(keyed.drop("_stored")).withColumn("_removed", F.lit(False))
     return folded.unionByName(absorbed)
 
 

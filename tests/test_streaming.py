@@ -134,3 +134,35 @@ def test_session_deltas_and_compaction_match_one_fold(spark, scratch):
     assert trusted.pending_deltas(spark, out) < 2
     rows = sorted(tuple(r) for r in request_streams.read_sessions(spark, out).collect())
     assert rows == _python_sessions(seen, 30)
+
+
+def _python_fold(intervals, gap_minutes):
+    out = []
+    for tenant in sorted({t for t, _, _, _ in intervals}):
+        rows = sorted((s, e, n) for t, s, e, n in intervals if t == tenant)
+        cur = None
+        for s, e, n in rows:
+            if cur is None or s - cur[1] > dt.timedelta(minutes=gap_minutes):
+                if cur is not None:
+                    out.append((tenant, *cur))
+                cur = [s, e, n]
+            else:
+                cur = [cur[0], max(cur[1], e), cur[2] + n]
+        out.append((tenant, *cur))
+    return sorted(tuple(r) for r in out)
+
+
+def test_fold_of_long_intervals_matches_a_sequential_fold(spark):
+    import random
+
+    rng = random.Random(7)
+    intervals = []
+    for tenant in ("a", "b", "c"):
+        for _ in range(60):
+            start = _t(0) + dt.timedelta(minutes=rng.randrange(0, 2000))
+            # Some intervals span many gap-wide buckets.
+            length = dt.timedelta(minutes=rng.choice([0, 0, 5, 90, 400]))
+            intervals.append((tenant, start, start + length, rng.randrange(1, 4)))
+    schema = "tenant string, session_start timestamp_ntz, session_end timestamp_ntz, n_requests bigint"
+    got = request_streams.fold_sessions(spark.createDataFrame(intervals, schema), 1800).collect()
+    assert sorted(tuple(r) for r in got) == _python_fold(intervals, 30)
