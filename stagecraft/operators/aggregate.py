@@ -136,7 +136,9 @@ def drop_duplicates(
     When every order key has one direction the survivor is found with a
     ``max``/``min`` over a struct of the row, a combinable aggregate: each task
     reduces its rows per key before the shuffle, so a key holding a third of
-    the table does not land in a single task.
+    the table does not land in a single task. With mixed directions each
+    order key narrows the rows in turn (aggregate, then join back), and rows
+    still tied are broken by the whole row, smallest first.
     """
     if not keys:
         return df.distinct()
@@ -155,8 +157,30 @@ def drop_duplicates(
         best = df.groupBy(*[col(k).alias(f"_k{i}") for i, k in enumerate(keys)]).agg(pick(packed).alias("_row"))
         names = order_names + rest
         return best.select(*[F.col("_row").getField(f"_{names.index(c)}").alias(c) for c in df.columns])
-    from pyspark.sql import Window
-
-    orders = [(col(c).desc_nulls_last() if d else col(c).asc_nulls_first()) for c, d in order_by]
-    w = Window.partitionBy(*[col(k) for k in keys]).orderBy(*orders)
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    return _first_in_mixed_order(df, keys, [(c, bool(d)) for c, d in order_by])
+
+
+def _first_in_mixed_order(df: DataFrame, keys: list[str], order_by: list[tuple[str, bool]]) -> DataFrame:
+    # Order keys with mixed directions: narrow each key's rows one order
+    # column at a time. Every step is a combinable aggregate per key and an
+    # equi-join back on the keys, so a key holding a large share of the rows
+    # is reduced inside every task and its side of the join can be split by
+    # adaptive skew handling; no window holds a whole key in one task.
+    # Descending puts NULL last, ascending puts NULL first.
+    renamed = [col(k).alias(f"_k{i}") for i, k in enumerate(keys)]
+    kept = df
+    for c, descending in order_by:
+        if descending:
+            best = kept.groupBy(*renamed).agg(F.max(col(c)).alias("_best"), F.lit(False).alias("_any_null"))
+        else:
+            best = kept.groupBy(*renamed).agg(F.min(col(c)).alias("_best"), F.max(col(c).isNull()).alias("_any_null"))
+        on = None
+        for i, k in enumerate(keys):
+            part = kept[k].eqNullSafe(best[f"_k{i}"])
+            on = part if on is None else on & part
+        hit = F.when(best["_any_null"], kept[c].isNull()).otherwise(kept[c].eqNullSafe(best["_best"]))
+        kept = kept.join(best, on).where(hit).select(*[kept[n] for n in df.columns])
+    # Rows still tied on every order key: the smallest by the whole row.
+    packed = F.struct(*[col(n).alias(f"_{i}") for i, n in enumerate(df.columns)])
+    best_row = kept.groupBy(*renamed).agg(F.min(packed).alias("_row"))
+    return best_row.select(*[F.col("_row").getField(f"_{i}").alias(n) for i, n in enumerate(df.columns)])

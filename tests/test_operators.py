@@ -177,3 +177,49 @@ def test_awkward_names_work_everywhere(spark):
     out = split.split_column(df, "a.b", "-")
     assert "size" in out.columns and "split_col" in out.columns and "a.b_0" in out.columns
     assert aggregate.row_count(df, "count").columns == ["count", "count_count"]
+
+
+def test_drop_duplicates_mixed_directions_matches_a_sort(spark):
+    import math
+    import random
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(400):
+        key = rng.choice(["a", "b", None])
+        a = rng.choice([None, 1, 2, 3])
+        b = rng.choice([None, 0.5, 2.5, float("nan")])
+        c = rng.choice(["x", "y", None])
+        rows.append((key, a, b, c, i % 7))
+    df = spark.createDataFrame(rows, "k string, a int, b double, c string, d int")
+    out = aggregate.drop_duplicates(df, ["k"], order_by=[("a", True), ("b", False), ("c", True)])
+
+    def rank(value, descending):
+        # Spark order: NULL first ascending / last descending; NaN above every number.
+        if value is None:
+            return (0,) if not descending else (2,)
+        v = (1, math.inf if isinstance(value, float) and math.isnan(value) else value)
+        return v if not descending else (1, _Desc(v[1]))
+
+    def nulls_low(v):
+        return (0, 0) if v is None else (1, math.inf if isinstance(v, float) and math.isnan(v) else v)
+
+    expected = {}
+    for r in rows:
+        order = (rank(r[1], True), rank(r[2], False), rank(r[3], True), tuple(nulls_low(v) for v in r))
+        if r[0] not in expected or order < expected[r[0]][0]:
+            expected[r[0]] = (order, r)
+    got = sorted((tuple(r) for r in out.collect()), key=str)
+    want = sorted((v[1] for v in expected.values()), key=str)
+    assert [str(x) for x in got] == [str(x) for x in want]
+
+
+class _Desc:
+    def __init__(self, v):
+        self.v = v
+
+    def __lt__(self, other):
+        return self.v > other.v
+
+    def __eq__(self, other):
+        return self.v == other.v
