@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import text_to_double
 from ..functions.text import trim_lower
+from ..operators.quantiles import exact_median
 
 VALID_PRICE = r"^\s*\d+(\.\d{1,2})?\s*$"
 
@@ -87,9 +88,13 @@ def train(feats: DataFrame, holdout_folds: tuple[int, ...] = (0, 1)) -> tuple[Pi
     test_mask = F.col("fold").isin(*holdout_folds)
     training, testing = known.where(~test_mask), known.where(test_mask)
     model = pipeline().fit(training)
-    stats = training.agg(
-        F.median(F.expm1("label")).alias("median"), F.avg(F.expm1("label")).alias("mean")
-    ).first()
+    # The median fill comes from the distributed exact median, which never
+    # gathers the training prices in one task.
+    prices = training.select(F.lit(0).alias("g"), F.expm1("label").alias("price"))
+    middle = exact_median(prices, "g", "price").first()
+    median = middle["median_value"] if middle else None
+    mean = training.agg(F.avg(F.expm1("label")).alias("mean")).first()["mean"]
+    stats = {"median": median, "mean": mean}
     scored = model.transform(testing).select(F.expm1("label").alias("price"), F.expm1("prediction").alias("guess"))
     errors = scored.agg(
         F.count(F.lit(1)).alias("n"),
