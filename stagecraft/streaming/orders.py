@@ -1,9 +1,13 @@
 """Streaming promotion of landed order lines to the trusted zone.
 
 Rows arrive as a stream of raw text rows (file or table source). Whole-row
-repeats are dropped with Spark's stateful deduplication; the state is keyed
-by a hash of the row together with its landing time, so a watermark on the
-landing time lets Spark forget rows once no repeat can still arrive.
+repeats are dropped with Spark's stateful deduplication keyed by a SHA-256
+of the row. By default the state keeps every row hash, so a repeat is
+dropped however late it lands (use the RocksDB state store provider so that
+state lives on executor disk). A caller who knows how late a repeat can land
+passes ``delay``: the key then also holds the landing time, and a watermark
+on it lets Spark forget rows once no repeat can still arrive, at the price
+of dropping rows that land more than ``delay`` behind the newest one.
 """
 
 from __future__ import annotations
@@ -17,14 +21,15 @@ from ..plans import orders as rules
 from ..sources import trusted
 from . import sinks
 
-DEFAULT_DELAY = "3 days"
+DEFAULT_DELAY: str | None = None
 
 
-def _deduplicated(stream: DataFrame, delay: str) -> DataFrame:
+def _deduplicated(stream: DataFrame, delay: str | None) -> DataFrame:
     raw = stream.select(*rules.RAW_COLUMNS)
-    keyed = raw.withColumn("_landed", parse_space_time(F.col("landed_at"))).withColumn(
-        "_row_hash", F.sha2(F.to_json(F.struct(*rules.RAW_COLUMNS)), 256)
-    )
+    hashed = raw.withColumn("_row_hash", F.unhex(F.sha2(F.to_json(F.struct(*rules.RAW_COLUMNS)), 256)))
+    if delay is None:
+        return hashed.dropDuplicates(["_row_hash"]).drop("_row_hash")
+    keyed = hashed.withColumn("_landed", parse_space_time(F.col("landed_at")))
     return keyed.withWatermark("_landed", delay).dropDuplicates(["_row_hash", "_landed"]).drop("_row_hash", "_landed")
 
 
@@ -33,7 +38,7 @@ def landing_to_trusted(
     trusted_path: str,
     quarantine_path: str,
     checkpoint: str,
-    delay: str = DEFAULT_DELAY,
+    delay: str | None = DEFAULT_DELAY,
     trigger_once: bool = True,
 ):
     """Clean every new landed row and append valid typed rows to

@@ -1,10 +1,14 @@
 """Streaming jobs over the stage-request log.
 
-Log rows arrive up to a few hours out of ``received_at`` order, and some are
-written twice. Every job first drops repeated request ids with Spark's
-stateful deduplication, keyed by ``(request_id, received_at)`` under a
-watermark on ``received_at``: repeats share both, and state older than the
-watermark is released, so memory stays bounded on an endless log.
+Log rows can arrive out of ``received_at`` order, and some are written
+twice. Every job first drops repeated request ids with Spark's stateful
+deduplication. By default the state remembers every request id ever seen, so
+a repeat is dropped however late it comes (use the RocksDB state store
+provider so that state lives on executor disk, spread over the shuffle
+partitions). A caller who knows how late a repeat can be logged passes
+``delay``: the state is then keyed by ``(request_id, received_at)`` under a
+watermark on ``received_at`` (repeats share both) and released once it falls
+behind the watermark, at the price of dropping rows later than ``delay``.
 """
 
 from __future__ import annotations
@@ -20,11 +24,17 @@ from ..plans import requests as rules
 from ..sources import trusted
 from . import sinks
 
-DEFAULT_DELAY = "7 hours"
+DEFAULT_DELAY: str | None = None
 
 
-def deduplicated(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFrame:
-    """The first row of every request_id, across batches and restarts."""
+def deduplicated(stream: DataFrame, delay: str | None = DEFAULT_DELAY) -> DataFrame:
+    """The first row of every request_id, across batches and restarts.
+
+    With ``delay=None`` no row is ever dropped for being late; with a delay
+    such as ``"7 hours"`` the state stays bounded and rows logged more than
+    ``delay`` behind the newest ``received_at`` are dropped."""
+    if delay is None:
+        return stream.dropDuplicates(["request_id"])
     keyed = stream.withColumn("_event", as_utc_instant(F.col("received_at")))
     return keyed.withWatermark("_event", delay).dropDuplicates(["request_id", "_event"]).drop("_event")
 
@@ -33,7 +43,7 @@ def _start(writer, trigger_once: bool):
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
 
 
-def dedupe_to(stream: DataFrame, path: str, checkpoint: str, delay: str = DEFAULT_DELAY, trigger_once: bool = True):
+def dedupe_to(stream: DataFrame, path: str, checkpoint: str, delay: str | None = DEFAULT_DELAY, trigger_once: bool = True):
     """Append each request once to ``path``."""
     deduped = deduplicated(stream, delay).select("request_id", "received_at", "tenant", "data_id", "body")
     writer = deduped.writeStream.foreachBatch(lambda df, i: sinks.write_batch(df, path, i)).option(
@@ -66,7 +76,7 @@ def type_counts_per_request(requests: DataFrame) -> DataFrame:
     return parsed.select(F.inline(per_type))
 
 
-def stage_type_counts(stream: DataFrame, path: str, checkpoint: str, delay: str = DEFAULT_DELAY, trigger_once: bool = True):
+def stage_type_counts(stream: DataFrame, path: str, checkpoint: str, delay: str | None = DEFAULT_DELAY, trigger_once: bool = True):
     """Running stage, pending-stage and request counts per stage type.
 
     Each deduplicated request contributes one row per stage type it uses,
@@ -91,7 +101,7 @@ def stage_type_counts(stream: DataFrame, path: str, checkpoint: str, delay: str
     return _start(writer, trigger_once)
 
 
-def quarantine(stream: DataFrame, valid_path: str, quarantine_path: str, checkpoint: str, delay: str = DEFAULT_DELAY, trigger_once: bool = True):
+def quarantine(stream: DataFrame, valid_path: str, quarantine_path: str, checkpoint: str, delay: str | None = DEFAULT_DELAY, trigger_once: bool = True):
     """Validate each request as it arrives: valid ones are forwarded to
     ``valid_path``, invalid ones go to ``quarantine_path`` with the first
     rule they break."""
@@ -259,7 +269,7 @@ def sessions(
     path: str,
     checkpoint: str,
     gap_seconds: int = 1800,
-    delay: str = DEFAULT_DELAY,
+    delay: str | None = DEFAULT_DELAY,
     trigger_once: bool = True,
     compact_after: int | None = 32,
 ):

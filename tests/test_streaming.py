@@ -94,6 +94,32 @@ def test_repeated_log_rows_are_dropped_across_batches(spark, scratch):
     assert sorted(r["request_id"] for r in sinks.read_appended(spark, out).collect()) == [1, 2, 3]
 
 
+def test_requests_logged_weeks_late_are_neither_lost_nor_repeated(spark, scratch):
+    body = "{}"
+    later = dt.datetime(2026, 3, 1, 12)
+    batches = [
+        [(1, later, "t", "x", body), (2, later + dt.timedelta(minutes=1), "t", "x", body)],
+        # Request 3 and a repeat of request 4 are logged two months behind
+        # the newest row; request 4 itself came first in this batch.
+        [(4, _t(9), "t", "x", body), (3, _t(8), "t", "x", body)],
+        [(4, _t(9), "t", "x", body), (1, later, "t", "x", body)],
+    ]
+    out = _feed(spark, scratch, REQUEST_SCHEMA, batches, request_streams.dedupe_to)
+    assert sorted(r["request_id"] for r in sinks.read_appended(spark, out).collect()) == [1, 2, 3, 4]
+
+
+def test_a_lateness_bound_drops_rows_behind_the_watermark(spark, scratch):
+    body = "{}"
+    later = dt.datetime(2026, 3, 1, 12)
+    batches = [[(1, later, "t", "x", body)], [(2, _t(8), "t", "x", body), (3, later, "t", "x", body)]]
+
+    def bounded(stream, out, ckpt):
+        return request_streams.dedupe_to(stream, out, ckpt, delay="7 hours")
+
+    out = _feed(spark, scratch, REQUEST_SCHEMA, batches, bounded)
+    assert sorted(r["request_id"] for r in sinks.read_appended(spark, out).collect()) == [1, 3]
+
+
 def _python_sessions(rows, gap_minutes):
     by_tenant = {}
     for _, at, tenant, _, _ in rows:
