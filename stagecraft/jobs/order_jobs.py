@@ -122,16 +122,14 @@ def trusted_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     The table lives in a new folder under the checkpoint directory; see
     :mod:`stagecraft.sources.trusted` for why reruns and replays are safe.
     """
-    valid, _ = order_rules.clean_orders(_orders(spark, tables_dir))
     path = _scratch(spark, "trusted-orders")
-    trusted.merge_versions(spark, valid, path)
+    trusted.merge_versions(spark, order_rules.valid_versions(_orders(spark, tables_dir)), path)
     return trusted.read_current(spark, path)
 
 
 def current_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current trusted order lines, computed without writing."""
-    valid, _ = order_rules.clean_orders(_orders(spark, tables_dir))
-    return order_rules.current_lines(valid).drop("_version")
+    return order_rules.current_lines(order_rules.valid_versions(_orders(spark, tables_dir))).drop("_version")
 
 
 SHIPPED_REVENUE_BY_CITY_SQL = f"""

@@ -150,6 +150,16 @@ def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
+def valid_versions(raw: DataFrame) -> DataFrame:
+    """The typed valid rows with ``_version``, exact repeats kept.
+
+    For merges: :func:`current_lines` keeps a per-key maximum, which ignores
+    repeats, so the whole-row ``distinct`` of :func:`clean_orders` (a
+    shuffle of every raw column) would be wasted there.
+    """
+    return split_checked(raw.select(*RAW_COLUMNS).withColumn("reason", failure_reason()))[0]
+
+
 def valid_orders(raw: DataFrame) -> DataFrame:
     """The typed valid rows, in the trusted schema."""
     return clean_orders(raw)[0].select(*TRUSTED_COLUMNS)

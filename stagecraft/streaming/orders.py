@@ -64,8 +64,7 @@ def upsert_trusted(stream: DataFrame, table_path: str, checkpoint: str, trigger_
     finds its version committed and changes nothing."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        valid, _ = rules.clean_orders(batch)
-        trusted.merge_versions(batch.sparkSession, valid, table_path, version=batch_id + 1)
+        trusted.merge_versions(batch.sparkSession, rules.valid_versions(batch), table_path, version=batch_id + 1)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
