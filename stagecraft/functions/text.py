@@ -1,8 +1,11 @@
 """Text normalisation: Unicode composition, case folding and outer spaces.
 
-Spark has no built-in Unicode normalisation, so NFC runs in a vectorised
-pandas UDF. Callers should apply it to *distinct* values (after a partial
-aggregation) rather than to every row; see :func:`fold_distinct`.
+Spark has no built-in Unicode normalisation function. :func:`nfc` calls the
+ICU4J library that Spark 4 ships for collations through ``reflect``, so it
+stays in the JVM and can run on every row. :func:`fold_key` (trim, NFC and
+Python's Unicode lower-casing) is a vectorised pandas UDF; callers apply it
+to *distinct* values (after a partial aggregation) rather than to every row,
+see :func:`fold_distinct`.
 """
 
 from __future__ import annotations
@@ -15,16 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _nfc_one(value):
-    if value is None:
-        return None
-    return unicodedata.normalize("NFC", value)
-
-
-@F.pandas_udf(T.StringType())
-def nfc(values: pd.Series) -> pd.Series:
-    """Unicode NFC composition of each value; NULL stays NULL."""
-    return values.map(_nfc_one, na_action="ignore")
+def nfc(c: Column) -> Column:
+    """Unicode NFC composition of each value; NULL stays NULL (JVM side)."""
+    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), c, F.lit(False))
+    return F.when(c.isNotNull(), composed)
 
 
 def _fold_one(value):

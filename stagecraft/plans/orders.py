@@ -58,7 +58,7 @@ TRUSTED_SCHEMA = T.StructType(
 TRUSTED_COLUMNS = [f.name for f in TRUSTED_SCHEMA.fields]
 
 # Printable ASCII with no outer spaces: such text is already trimmed and
-# NFC, so only other values are sent to Python for normalisation.
+# NFC, so only other values go through the normaliser.
 _PLAIN_ASCII = r"^([\x21-\x7E]([\x20-\x7E]*[\x21-\x7E])?)?$"
 
 _INT_TEXT = r"^\s*[+-]?\d+\s*$"
@@ -66,8 +66,8 @@ _PRICE_TEXT = r"^\s*\d+(\.\d{1,2})?\s*$"
 
 
 def trim_nfc(c: Column) -> Column:
-    """Outer white space removed and NFC-composed; Python sees only the
-    values that are not plain trimmed ASCII."""
+    """Outer white space removed and NFC-composed; only values that are not
+    plain trimmed ASCII are normalised."""
     plain = c.rlike(_PLAIN_ASCII)
     return F.when(plain, c).otherwise(nfc(F.when(~plain, strip_white(c))))
 

@@ -51,6 +51,36 @@ def test_core_jobs_run_no_python(spark, tables_dir):
         assert "Python" not in plan and "ArrowEval" not in plan, job.__name__
 
 
+def test_order_cleaning_and_merges_run_no_python(spark, tables_dir):
+    for job in (order_jobs.clean_orders, order_jobs.shipped_revenue_by_city, order_jobs.order_quarantine):
+        plan = _plan(job(spark, tables_dir))
+        assert "ArrowEval" not in plan and "BatchEvalPython" not in plan, job.__name__
+
+
+def test_current_lines_shuffle_the_raw_rows_once(spark, tables_dir):
+    plan = _plan(order_jobs.shipped_revenue_by_city(spark, tables_dir))
+    assert plan.count("Exchange hashpartitioning(order_ref") == 1
+
+
+def test_nfc_matches_python_on_combining_text(spark):
+    import random
+    import unicodedata
+
+    from stagecraft.functions.text import nfc
+
+    # Made-up strings mixing ASCII, Latin letters, combining marks, Hangul
+    # jamo and syllables, and Latin extended letters.
+    rng = random.Random(5)
+    ranges = [(0x20, 0x7E), (0xC0, 0x17F), (0x300, 0x36F), (0x1100, 0x11FF), (0xAC00, 0xD7A3), (0x1E00, 0x1EFF)]
+    values = ["e\u0301cole", "A\u030angstro\u0308m", "\ufb01", "", None]
+    for _ in range(2000):
+        values.append("".join(chr(rng.randint(*rng.choice(ranges))) for _ in range(rng.randint(0, 8))))
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, s string")
+    got = {r["i"]: r["n"] for r in df.select("i", nfc(df["s"]).alias("n")).collect()}
+    for i, v in enumerate(values):
+        assert got[i] == (None if v is None else unicodedata.normalize("NFC", v)), repr(v)
+
+
 def test_city_fold_sends_only_distinct_spellings_to_python(spark, tables_dir):
     plan = _plan(order_jobs.city_spellings(spark, tables_dir))
     assert "ArrowEvalPython" in plan
