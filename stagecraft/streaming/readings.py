@@ -2,11 +2,15 @@
 
 ``window_stats`` keeps, for every (meter, hour) window, the latest version
 of each reading in that window as streaming state
-(``applyInPandasWithState``). A correction replaces the earlier value, a
-redelivery changes nothing, and the window's statistics are emitted again
-whenever it changes. State for a window is released once the watermark on
-``read_at`` has passed the window's end by the lateness bound, so memory is
-bounded by the windows of that horizon.
+(``applyInPandasWithState``). A window's state is spread over ``spread``
+parts by a hash of ``reading_id``, so every version of one reading meets in
+one part while a window holding a large share of all readings is still
+split over many tasks. A correction replaces the earlier value, a
+redelivery changes nothing, and each changed part emits its partial
+statistics (counts, sum, minimum, maximum) again; :func:`read_window_stats`
+combines the latest partials of each window. State is released once the
+watermark on ``read_at`` has passed the window's end by the lateness bound,
+so memory is bounded by the windows of that horizon.
 
 ``closed_window_stats`` is the built-in alternative with a short lateness
 bound: readings arriving after their window closed are dropped by the
@@ -18,7 +22,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -27,13 +31,14 @@ from ..functions.timestamps import as_utc_instant
 from ..plans.readings import hour_of, present_value
 from . import sinks
 
-STATS_SCHEMA = T.StructType(
+PART_SCHEMA = T.StructType(
     [
         T.StructField("device_ref", T.StringType()),
         T.StructField("hour", T.TimestampNTZType()),
+        T.StructField("part", T.IntegerType()),
         T.StructField("n_readings", T.LongType()),
         T.StructField("n_values", T.LongType()),
-        T.StructField("mean_value", T.DoubleType()),
+        T.StructField("sum_value", T.DoubleType()),
         T.StructField("min_value", T.DoubleType()),
         T.StructField("max_value", T.DoubleType()),
     ]
@@ -59,25 +64,26 @@ def _value_rank(v) -> tuple:
     return (1, v)
 
 
-def _stats(device, hour, values) -> dict:
+def _partial(device, hour, part, values) -> dict:
     present = [v for v in values if v is not None and not math.isnan(v)]
     if present:
-        mean, lo, hi = sum(present) / len(present), min(present), max(present)
+        total, lo, hi = sum(present), min(present), max(present)
     else:
-        mean = lo = hi = None
+        total = lo = hi = None
     return {
         "device_ref": device,
         "hour": hour,
+        "part": part,
         "n_readings": len(values),
         "n_values": len(present),
-        "mean_value": mean,
+        "sum_value": total,
         "min_value": lo,
         "max_value": hi,
     }
 
 
 def _update_window(key, batches, state):
-    device, hour = key
+    device, hour, part = key
     if state.hasTimedOut:
         state.remove()
         return
@@ -98,17 +104,25 @@ def _update_window(key, batches, state):
     state.update((ids, [latest[i][0] for i in ids], [latest[i][1] for i in ids]))
     window_end_ms = pd.Timestamp(hour).value // 1_000_000 + HOUR_MICROS // 1000
     state.setTimeoutTimestamp(max(window_end_ms, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame([_stats(device, hour, [latest[i][1] for i in ids])])
+    yield pd.DataFrame([_partial(device, hour, int(part), [latest[i][1] for i in ids])])
 
 
-def window_stats(stream: DataFrame, path: str, checkpoint: str, lateness: str = "40 days", trigger_once: bool = True):
+def window_stats(
+    stream: DataFrame,
+    path: str,
+    checkpoint: str,
+    lateness: str = "40 days",
+    trigger_once: bool = True,
+    spread: int = 16,
+):
     """Hourly per-meter statistics over the latest version of every reading,
     maintained as readings (and corrections) arrive up to ``lateness``
-    after ``read_at``. Updated windows are written every batch; the latest
-    row per window is the current one."""
+    after ``read_at``. Updated window parts are written every batch; read
+    the current statistics with :func:`read_window_stats`."""
     rows = stream.select(
         "device_ref",
         hour_of(F.col("read_at")).alias("hour"),
+        F.pmod(F.xxhash64("reading_id"), F.lit(spread)).cast("int").alias("part"),
         as_utc_instant(F.col("read_at")).alias("event_time"),
         "reading_id",
         F.unix_micros(as_utc_instant(F.col("ingested_at"))).alias("ingested_us"),
@@ -117,9 +131,9 @@ def window_stats(stream: DataFrame, path: str, checkpoint: str, lateness: str =
     )
     stats = (
         rows.withWatermark("event_time", lateness)
-        .groupBy("device_ref", "hour")
+        .groupBy("device_ref", "hour", "part")
         .applyInPandasWithState(
-            _update_window, STATS_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+            _update_window, PART_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
         )
     )
     writer = stats.writeStream.outputMode("update").foreachBatch(lambda df, i: sinks.write_batch(df, path, i)).option(
@@ -128,6 +142,21 @@ def window_stats(stream: DataFrame, path: str, checkpoint: str, lateness: str =
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
 
 
+def read_window_stats(spark: SparkSession, path: str) -> DataFrame:
+    """The current statistics of every window written by
+    :func:`window_stats`: the latest partial of each part, combined per
+    (meter, hour)."""
+    parts = sinks.latest_per_key(spark, path, ["device_ref", "hour", "part"])
+    n_values = F.sum("n_values").cast("bigint")
+    return parts.groupBy("device_ref", "hour").agg(
+        F.sum("n_readings").cast("bigint").alias("n_readings"),
+        n_values.alias("n_values"),
+        F.when(n_values > 0, F.sum("sum_value") / n_values).alias("mean_value"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+    )
+
+
 def closed_window_stats(stream: DataFrame, path: str, checkpoint: str, lateness: str = "1 hour", trigger_once: bool = True):
     """Hourly per-meter counts and value statistics with a short lateness
     bound: a reading whose window has already closed (the watermark on

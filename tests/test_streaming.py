@@ -52,12 +52,31 @@ def test_corrections_replace_values_in_their_window(spark, scratch):
         [(1, "d", _t(10, 5), _t(11, 0), 5.0), (2, "d", _t(10, 7), _t(10, 8), 3.0), (3, "d", _t(10, 9), _t(12, 0), None)],
     ]
     out = _feed(spark, scratch, READING_SCHEMA, batches, reading_streams.window_stats)
-    rows = sinks.latest_per_key(spark, out, ["device_ref", "hour"]).collect()
+    rows = reading_streams.read_window_stats(spark, out).collect()
     assert len(rows) == 1
     r = rows[0]
     assert (r["hour"], r["n_readings"], r["n_values"], r["mean_value"], r["max_value"]) == (_t(10), 3, 2, 4.0, 5.0)
 
 
+def test_a_busy_window_is_split_over_parts_and_combined(spark, scratch):
+    # Made-up readings: one meter-hour with many readings, some corrected in
+    # the second batch, one NULL and one NaN value.
+    first = [(i, "d", _t(10, i % 60), _t(10, 59), float(i)) for i in range(200)]
+    first += [(500, "d", _t(10, 1), _t(10, 59), None), (501, "d", _t(10, 2), _t(10, 59), float("nan"))]
+    second = [(i, "d", _t(10, i % 60), _t(11, 30), float(i) + 1000) for i in range(0, 200, 7)]
+    second += [(3, "d", _t(10, 3), _t(10, 59), 3.0), (9, "e", _t(10, 9), _t(10, 9), 2.5)]
+    out = _feed(spark, scratch, READING_SCHEMA, [first, second], reading_streams.window_stats)
+    assert spark.read.parquet(out).select("part").distinct().count() > 1
+    latest = {i: float(i) for i in range(200)}
+    latest.update({i: float(i) + 1000 for i in range(0, 200, 7)})
+    values = list(latest.values())
+    rows = {r["device_ref"]: r for r in reading_streams.read_window_stats(spark, out).collect()}
+    d = rows["d"]
+    assert (d["n_readings"], d["n_values"], d["min_value"], d["max_value"]) == (202, 200, min(values), max(values))
+    assert abs(d["mean_value"] - sum(values) / len(values)) < 1e-9
+    assert (rows["e"]["n_readings"], rows["e"]["mean_value"]) == (1, 2.5)
+
+
 def test_short_lateness_bound_drops_late_readings(spark, scratch):
     batches = [
         [(1, "d", _t(10, 5), _t(10, 6), 1.0), (2, "d", _t(12, 30), _t(12, 31), 2.0)],
