@@ -82,11 +82,9 @@ def _partial(device, hour, part, values) -> dict:
     }
 
 
-def _update_window(key, batches, state):
-    device, hour, part = key
-    if state.hasTimedOut:
-        state.remove()
-        return
+def _merged(batches, state) -> dict:
+    """reading_id -> (ingested, value) of the latest version, from the stored
+    state and this batch's rows."""
     latest: dict = {}
     if state.exists:
         ids, ingested, values = state.get
@@ -102,23 +100,41 @@ def _update_window(key, batches, state):
                 latest[i] = (t, v)
     ids = list(latest)
     state.update((ids, [latest[i][0] for i in ids], [latest[i][1] for i in ids]))
+    return latest
+
+
+def _update_window(key, batches, state):
+    device, hour, part = key
+    if state.hasTimedOut:
+        state.remove()
+        return
+    latest = _merged(batches, state)
     window_end_ms = pd.Timestamp(hour).value // 1_000_000 + HOUR_MICROS // 1000
     state.setTimeoutTimestamp(max(window_end_ms, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame([_partial(device, hour, int(part), [latest[i][1] for i in ids])])
+    yield pd.DataFrame([_partial(device, hour, int(part), [v for _, v in latest.values()])])
+
+
+def _update_window_kept(key, batches, state):
+    # Without a lateness bound no timeout is set and state is never released.
+    device, hour, part = key
+    latest = _merged(batches, state)
+    yield pd.DataFrame([_partial(device, hour, int(part), [v for _, v in latest.values()])])
 
 
 def window_stats(
     stream: DataFrame,
     path: str,
     checkpoint: str,
-    lateness: str = "40 days",
+    lateness: str | None = "40 days",
     trigger_once: bool = True,
     spread: int = 16,
 ):
     """Hourly per-meter statistics over the latest version of every reading,
     maintained as readings (and corrections) arrive up to ``lateness``
-    after ``read_at``. Updated window parts are written every batch; read
-    the current statistics with :func:`read_window_stats`."""
+    after ``read_at``. ``lateness=None`` counts readings however late they
+    arrive, keeping every window's state for good. Updated window parts are
+    written every batch; read the current statistics with
+    :func:`read_window_stats`."""
     rows = stream.select(
         "device_ref",
         hour_of(F.col("read_at")).alias("hour"),
@@ -129,13 +145,13 @@ def window_stats(
         "value",
         F.col("value").isNull().alias("value_is_null"),
     )
-    stats = (
-        rows.withWatermark("event_time", lateness)
-        .groupBy("device_ref", "hour", "part")
-        .applyInPandasWithState(
-            _update_window, PART_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
-        )
-    )
+    if lateness is None:
+        grouped = rows.groupBy("device_ref", "hour", "part")
+        update, timeout = _update_window_kept, GroupStateTimeout.NoTimeout
+    else:
+        grouped = rows.withWatermark("event_time", lateness).groupBy("device_ref", "hour", "part")
+        update, timeout = _update_window, GroupStateTimeout.EventTimeTimeout
+    stats = grouped.applyInPandasWithState(update, PART_SCHEMA, STATE_SCHEMA, "update", timeout)
     writer = stats.writeStream.outputMode("update").foreachBatch(lambda df, i: sinks.write_batch(df, path, i)).option(
         "checkpointLocation", checkpoint
     )

@@ -77,6 +77,22 @@ def test_a_busy_window_is_split_over_parts_and_combined(spark, scratch):
     assert (rows["e"]["n_readings"], rows["e"]["mean_value"]) == (1, 2.5)
 
 
+def test_readings_months_late_count_without_a_lateness_bound(spark, scratch):
+    later = dt.datetime(2026, 6, 1, 10, 5)
+    batches = [
+        [(1, "d", later, later, 1.0)],
+        [(2, "d", _t(10, 5), later, 4.0), (3, "d", _t(10, 7), later, 6.0)],
+        [(2, "d", _t(10, 5), later + dt.timedelta(hours=1), 8.0)],
+    ]
+
+    def unbounded(stream, out, ckpt):
+        return reading_streams.window_stats(stream, out, ckpt, lateness=None)
+
+    out = _feed(spark, scratch, READING_SCHEMA, batches, unbounded)
+    rows = {r["hour"]: (r["n_readings"], r["mean_value"]) for r in reading_streams.read_window_stats(spark, out).collect()}
+    assert rows == {dt.datetime(2026, 6, 1, 10): (1, 1.0), _t(10): (2, 7.0)}
+
+
 def test_short_lateness_bound_drops_late_readings(spark, scratch):
     batches = [
         [(1, "d", _t(10, 5), _t(10, 6), 1.0), (2, "d", _t(12, 30), _t(12, 31), 2.0)],
