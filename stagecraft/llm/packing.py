@@ -25,17 +25,15 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .ranking import ranked
 from .scratch import stored
 from .tokenizing import part_ids
 
 SEQUENCE_TOKENS = 2048
 
-#: Pieces that one task ranks among those of equal length.
-RANKED_ROWS = 100_000
-
 _PIECES = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
 
@@ -61,21 +59,6 @@ def pieces(docs: DataFrame, model: str, end_id: int, size: int = SEQUENCE_TOKENS
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
 
-def _ranked(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``rank``, numbering those of equal length from 0.
-
-    A frequent length is numbered in blocks, so no task gathers all of it.
-    """
-    blocks = rows.count() // RANKED_ROWS + 1
-    blocked = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(blocks)))
-    sizes = blocked.groupBy("length", "block").agg(F.count(F.lit(1)).alias("n"))
-    before = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("length", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    inside = Window.partitionBy("length", "block").orderBy("doc_id", "piece", "ids_crc32")
-    numbered = blocked.withColumn("row", F.row_number().over(inside) - 1).join(offsets, ["length", "block"])
-    return numbered.withColumn("rank", F.col("before") + F.col("row")).drop("block", "before", "row")
-
-
 def packing_plan(lengths: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[tuple[int, int, int, int, int, int]]:
     """Where the documents of each length go; ``lengths`` counts them by length.
 
@@ -120,10 +103,10 @@ def packed(rows: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     lengths = {r["length"]: r["count"] for r in rows.groupBy("length").count().collect()}
     schema = "of long, low long, each long, n long, sequence long, gap long"
     plan = rows.sparkSession.createDataFrame(packing_plan(lengths, size), schema)
-    ranked = _ranked(rows)
+    numbered = ranked(rows, ["length"], ["doc_id", "piece", "ids_crc32"])
     within = F.col("rank") - F.col("low")
     hit = (F.col("length") == F.col("of")) & (within >= 0) & (within < F.col("n") * F.col("each"))
-    return ranked.join(plan, hit).select(
+    return numbered.join(plan, hit).select(
         *rows.columns,
         (F.col("sequence") + F.floor(within / F.col("each"))).alias("sequence_id"),
         (F.lit(size) - F.col("gap") + F.pmod(within, F.col("each")) * F.col("length")).alias("offset"),
