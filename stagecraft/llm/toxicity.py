@@ -3,7 +3,7 @@
 Two words are alike if they share subsequences of three letters. Gaps are
 allowed and weigh less, so an insult with an inserted character or an unusual
 ending still resembles its plain form. A sentence's kernel with a landmark is the
-sum over its words. The landmarks are sentences of the training sample; a linear
+sum over its words. The landmarks are words of the training sentences; a linear
 support vector machine is trained in the Nyström space they span.
 
 Since every subsequence has at most ``MAX_GAP`` skipped letters, the kernel is an
@@ -24,6 +24,8 @@ result.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,14 +37,15 @@ from .words import text_bytes
 
 #: Most labelled documents of each class, by hash, that the classifier is trained
 #: on, and the most characters it reads of each. Scores are for whole texts.
-TRAINING_DOCUMENTS = 1_200
+TRAINING_DOCUMENTS = 800
 TRAINING_CHARS = 1_500
 
-LANDMARKS = 300
+LANDMARKS = 400
 MAX_GAP = 1
 GAP_WEIGHT = 0.5
 
 _LETTERS = 40
+_WORD = re.compile(r"[^\W\d_]+")
 _GAPS = [(a, b) for a in range(1, MAX_GAP + 2) for b in range(1, MAX_GAP + 2) if a + b <= MAX_GAP + 2]
 
 
@@ -98,20 +101,42 @@ def sentence_scores(column: pa.Array, weights: np.ndarray) -> np.ndarray:
     return out
 
 
-def _machine(points: np.ndarray, labels: np.ndarray, turns: int = 300) -> np.ndarray:
+def _machine(points: np.ndarray, labels: np.ndarray, turns: int = 200) -> np.ndarray:
     """A linear support vector machine (squared hinge loss, both classes weighing
     the same); the last weight is the offset."""
-    x = np.hstack([points, np.ones((len(points), 1))])
-    cost = np.where(labels > 0, 0.5 / max((labels > 0).sum(), 1), 0.5 / max((labels < 0).sum(), 1))
-    w, step, momentum = np.zeros(x.shape[1]), 1.0 / (2 * np.linalg.norm(x * np.sqrt(cost)[:, None], 2) ** 2 + 1e-4), 0
+    x = np.hstack([points, np.ones((len(points), 1), np.float32)])
+    cost = np.where(labels > 0, 0.5 / max((labels > 0).sum(), 1), 0.5 / max((labels < 0).sum(), 1)).astype(np.float32)
+    w, momentum = np.zeros(x.shape[1], np.float32), np.float32(0)
+    step = np.float32(1.0 / (2 * np.linalg.norm(x * np.sqrt(cost)[:, None], 2) ** 2 + 1e-5))
     for _ in range(turns):
-        ahead = w + 0.9 * momentum
+        ahead = w + np.float32(0.9) * momentum
         slack = np.maximum(0, 1 - labels * (x @ ahead))
-        new = ahead - step * (-2 * (x.T @ (cost * labels * slack)) + 1e-4 * ahead)
+        new = ahead - step * (-2 * (x.T @ (cost * labels * slack)) + np.float32(1e-5) * ahead)
         momentum, w = new - w, new
     return w
 
 
+def _subsequence_counts(word: str, dims: int) -> np.ndarray:
+    """A word's weighted subsequence counts, scaled to length 1."""
+    out = np.zeros(dims, np.float32)
+    for _, numbers, weight in _subsequences(_CODES[np.frombuffer(word.encode(), np.uint8)]):
+        np.add.at(out, numbers, weight)
+    return out / max(float(np.linalg.norm(out)), 1e-6)
+
+
+def _landmarks(texts: list[str], toxic: np.ndarray) -> list[str]:
+    """Words of the sample: half those most typical of toxic documents, half
+    the most frequent others."""
+    counts = (Counter(), Counter())
+    for text, guilty in zip(texts, toxic, strict=True):
+        counts[int(guilty)].update({w for w in _WORD.findall(text.lower()) if len(w) > 3})
+    clean, bad = counts
+    share = len(texts) / max(toxic.sum(), 1) - 1
+    typical = sorted(bad, key=lambda w: (clean[w] / share - bad[w], w))[: LANDMARKS // 2]
+    frequent = sorted(clean, key=lambda w: (-clean[w], w))
+    return typical + [w for w in frequent if w not in typical][: LANDMARKS // 2]
+
+
 def train(texts: list[str], toxic: np.ndarray, share: float) -> tuple[np.ndarray, float, float]:
     """Weights by subsequence, and slope and offset of the probability; ``share``
     is that of toxic documents among all, of which the texts are a sample."""
@@ -123,16 +148,11 @@ def train(texts: list[str], toxic: np.ndarray, share: float) -> tuple[np.ndarray
     places, numbers, weight = (np.concatenate(x) for x in zip(*[(p, n, np.full(len(p), w)) for p, n, w in _subsequences(codes)], strict=True))
     rows = sentence[places]
     norm = np.sqrt(1 + np.bincount(rows, weight**2, count))
-    random = np.random.default_rng(3)
     guilty = toxic[owner] > 0
     full = np.flatnonzero(np.bincount(rows, None, count) > 0)
     order = np.argsort(rows, kind="stable")
     edges = np.searchsorted(rows[order], np.arange(count + 1))
-    marks = np.concatenate([random.permutation(s)[: LANDMARKS // 2] for s in (full[guilty[full]], full[~guilty[full]])])
-    landmark = np.zeros((len(marks), dims), np.float32)
-    for i, s in enumerate(marks):
-        at = order[edges[s] : edges[s + 1]]
-        landmark[i] = np.bincount(numbers[at], weight[at], dims) / norm[s]
+    landmark = np.stack([_subsequence_counts(word, dims) for word in _landmarks(texts, toxic)])
     values, vectors = np.linalg.eigh(landmark @ landmark.T)
     strong = values > 1e-4 * values[-1]
     basis = (vectors[:, strong] / np.sqrt(values[strong])).astype(np.float32)
@@ -143,7 +163,7 @@ def train(texts: list[str], toxic: np.ndarray, share: float) -> tuple[np.ndarray
         points[s] = weight[at].astype(np.float32) @ project[numbers[at]] / norm[s]
     used = full
     for _ in range(4):
-        machine = _machine(points[used], np.where(guilty[used], 1.0, -1.0))
+        machine = _machine(points[used], np.where(guilty[used], 1.0, -1.0).astype(np.float32))
         scores = points @ machine[:-1]
         best = {}
         for s in full[guilty[full]]:
