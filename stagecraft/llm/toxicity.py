@@ -38,7 +38,7 @@ from .words import text_bytes
 #: Most labelled documents of each class, by hash, that the classifier is trained
 #: on, and the most characters it reads of each. Scores are for whole texts.
 TRAINING_DOCUMENTS = 800
-TRAINING_CHARS = 1_500
+TRAINING_CHARS = 1_200
 
 LANDMARKS = 400
 MAX_GAP = 1
@@ -107,7 +107,7 @@ def _machine(points: np.ndarray, labels: np.ndarray, turns: int = 200) -> np.nda
     x = np.hstack([points, np.ones((len(points), 1), np.float32)])
     cost = np.where(labels > 0, 0.5 / max((labels > 0).sum(), 1), 0.5 / max((labels < 0).sum(), 1)).astype(np.float32)
     w, momentum = np.zeros(x.shape[1], np.float32), np.float32(0)
-    step = np.float32(1.0 / (2 * np.linalg.norm(x * np.sqrt(cost)[:, None], 2) ** 2 + 1e-5))
+    step = np.float32(1.0 / (2 * np.linalg.eigvalsh(x.T @ (x * cost[:, None]))[-1] + 1e-5))
     for _ in range(turns):
         ahead = w + np.float32(0.9) * momentum
         slack = np.maximum(0, 1 - labels * (x @ ahead))
@@ -145,8 +145,9 @@ def train(texts: list[str], toxic: np.ndarray, share: float) -> tuple[np.ndarray
     count, dims = int(sentence[-1]) + 1, _LETTERS**3
     owner = np.zeros(count, np.int64)
     owner[sentence[:-1]] = np.searchsorted(offsets, np.arange(len(data)), "right") - 1
-    places, numbers, weight = (np.concatenate(x) for x in zip(*[(p, n, np.full(len(p), w)) for p, n, w in _subsequences(codes)], strict=True))
-    rows = sentence[places]
+    places, numbers, weight = (np.concatenate(x) for x in zip(*[(p.astype(np.int32), n.astype(np.int32), np.full(len(p), w, np.float32)) for p, n, w in _subsequences(codes)], strict=True))
+    rows = sentence[places].astype(np.int32)
+    del places
     norm = np.sqrt(1 + np.bincount(rows, weight**2, count))
     guilty = toxic[owner] > 0
     full = np.flatnonzero(np.bincount(rows, None, count) > 0)
