@@ -173,9 +173,11 @@ def quality_report(docs: DataFrame) -> DataFrame:
 def good_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, with the columns of ``docs``.
 
-    Measures are taken twice, once for the cutoffs and once for the filter, so
-    that no text has to be stored or shuffled.
+    Verdicts are stored under the id and the hash of the text, and then select
+    the rows.
     """
-    rows = measured(docs.select("text", "lang", "source")).drop("text")
-    verdicts = judged(measured(docs), cutoffs(rows))
-    return verdicts.where("kept").select(*docs.columns)
+    rows = docs.select("doc_id", "text", "lang", "source").withColumn("_body", F.xxhash64("text"))
+    verdicts = stored(measured(rows).drop("text"), "quality-measures")
+    good = stored(judged(verdicts, cutoffs(verdicts)).where("kept").select(F.col("doc_id").alias("_id"), "_body"), "good-documents")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_body"))
+    return docs.join(good, same, "left_semi")
