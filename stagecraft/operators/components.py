@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ..session import checkpoint_dir
 
 
-def linked_components(edges: DataFrame, checkpoint: bool = True, max_passes: int = 10_000) -> DataFrame:
+def linked_components(edges: DataFrame, checkpoint: bool = True) -> DataFrame:
     """``(node, component, component_size)`` for every distinct non-NULL node.
 
     NULL links connect nothing; a node without links is its own component.
@@ -31,7 +31,7 @@ def linked_components(edges: DataFrame, checkpoint: bool = True, max_passes: int
         checkpoint_dir(edges.sparkSession)
         links = links.checkpoint()
     labels = links.select("node").distinct().withColumn("label", F.col("node"))
-    for _ in range(max_passes):
+    while True:
         link_label = links.join(labels, "node").groupBy("link").agg(F.min("label").alias("label"))
         proposed = links.join(link_label, "link").groupBy("node").agg(F.min("label").alias("proposed"))
         step = labels.join(proposed, "node", "left").select(

@@ -145,9 +145,9 @@ def test_split_of_empty_table_adds_nothing(sales):
     assert split.split_column(sales.limit(0), "tags", "-").columns == sales.columns
 
 
-def test_split_refuses_overwide_output(sales):
-    with pytest.raises(StageError):
-        split.split_column(sales, "tags", "", max_width=2)
+def test_split_of_a_long_value_makes_all_columns(spark):
+    wide = spark.createDataFrame([("-".join(["x"] * 1001),)], "tags string")
+    assert len(split.split_column(wide, "tags", "-").columns) == 1002
 
 
 def test_calculate_operations(sales):
