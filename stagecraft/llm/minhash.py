@@ -15,6 +15,13 @@ join components. Nodes of one component need no further comparison, so after a
 few rounds only the pairs between different components remain; these are all
 compared, and no link between components is lost.
 
+Shingles that no other node has count against every link of a node. So nodes
+with too many of them are left out, and pairs that could not reach the threshold
+with all their other shingles are not compared. This keeps a large group of
+heavily edited copies, all similar but not similar enough, from being paired.
+The first pivots are the nodes with the smallest share of such shingles, which
+stand in the middle of their group.
+
 Defined results: NULL and empty texts have no shingles and are linked with
 nothing; rows that repeat a text belong together; a NULL id counts as larger
 than all others; an empty table gives an empty result.
@@ -156,13 +163,25 @@ def _alike(x: Column, y: Column) -> Column:
     return sum(differ[1:], differ[0]) <= MOST_DIFFERENT
 
 
+def _linkable(sets: DataFrame) -> DataFrame:
+    """``(node, sketch, n, common)`` of the nodes that can have a link: ``common``
+    of their ``n`` shingles occur in another node."""
+    one = sets.select("node", F.explode("shingles").alias("s")).groupBy("s").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("nodes"))
+    own = one.where("nodes = 1").groupBy("node").agg(F.count(F.lit(1)).alias("own"))
+    sized = sets.select("node", "sketch", F.size("shingles").cast("long").alias("n")).join(own, "node", "left")
+    counted = sized.select("node", "sketch", "n", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
+    return counted.where(100 * F.col("common") >= LEAST_PERCENT * F.col("n"))
+
+
 def _linked_nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
     """``(node, component)`` of all linked nodes.
 
     members: ``(band, node)``; sets: ``(node, sketch, shingles)``.
     """
+    linkable = stored(_linkable(sets), "linkable-nodes")
+    members = members.join(linkable.select("node"), "node", "left_semi").select("band", "node")
     links, placed, settled = None, members.withColumn("component", F.col("node")), False
-    n_nodes = sets.count()
+    n_nodes = linkable.count()
     for turn in range(1, 1_000_000):
         if links is not None:
             found = components(links)
@@ -179,16 +198,19 @@ def _linked_nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
         left = open_bands.agg(F.sum("pairs")).first()[0] or 0
         if not left:
             break
-        crowd = placed.join(open_bands.select("band"), "band")
+        crowd = placed.join(open_bands.select("band"), "band").join(linkable, "node")
         last = settled or left <= 2 * PAIRS_PER_NODE * n_nodes
         if last:
-            crowd = crowd.join(sets.select("node", "sketch"), "node")
-            other = crowd.select("band", *[F.col(c).alias(f"other_{c}") for c in ("node", "component", "sketch")])
+            other = crowd.select(*[F.col(c).alias(f"other_{c}") for c in crowd.columns])
             apart = (F.col("component") != F.col("other_component")) & (F.col("node") < F.col("other_node"))
-            near = crowd.join(other, (crowd["band"] == other["band"]) & apart & _alike(F.col("sketch"), F.col("other_sketch")))
+            most = F.least("common", "other_common")
+            enough = 100 * most >= LEAST_PERCENT * (F.col("n") + F.col("other_n") - most)
+            alike = _alike(F.col("sketch"), F.col("other_sketch"))
+            near = crowd.join(other, (F.col("band") == F.col("other_band")) & apart & enough & alike)
             pairs = near.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
         else:
-            order = F.struct(F.xxhash64("node", F.lit(turn)), F.col("node").alias("node"), F.col("component").alias("c"))
+            outside = 1 - F.col("common") / F.col("n") if turn == 1 else F.lit(0.0)
+            order = F.struct(outside, F.xxhash64("node", F.lit(turn)), F.col("node").alias("node"), F.col("component").alias("c"))
             pivots = crowd.groupBy("band").agg(F.min(order).alias("p")).select("band", "p.node", "p.c")
             pivots = pivots.withColumnRenamed("node", "pivot")
             shared = crowd.join(pivots, "band").where("component != c").groupBy("node", "pivot").count()
