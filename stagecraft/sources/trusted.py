@@ -3,7 +3,8 @@
 The merge rule is a maximum per key (see :func:`stagecraft.plans.orders.current_lines`),
 so a merge never needs to rewrite what is already stored: each merge writes
 only its own batch, reduced to one row per key, as a new delta folder
-``version=<n>``. The current table is the per-key maximum over the latest
+``version=<n>``, or ``version=<n>.<batch>`` for a named batch of a stream. The
+current table is the per-key maximum over the latest
 compacted copy and the deltas after it; :func:`compact` folds deltas into a
 new compacted copy ``compacted=<n>``. A merge compacts by itself once
 ``compact_after`` deltas have piled up since the last compacted copy, so a
@@ -11,8 +12,8 @@ read never scans more than that many deltas on top of one copy, and the
 O(table) rewrite is paid once per ``compact_after`` merges.
 
 Spark writes ``_SUCCESS`` only when a write job commits, so a folder without
-it is ignored by readers and overwritten by the next attempt with the same
-number. Merging a batch twice, or batches in another order, gives the same
+it is ignored by readers. A named batch is stored once, whatever else was
+merged in between. One merge runs at a time on a table. Merging a batch twice, or batches in another order, gives the same
 table, because the maximum is idempotent, commutative and associative.
 """
 
@@ -32,7 +33,8 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def _committed(spark: SparkSession, table_path: str, prefix: str) -> list[int]:
+def _committed(spark: SparkSession, table_path: str, prefix: str) -> list[tuple[int, str]]:
+    """Number and folder name of each committed write, ascending."""
     fs, root, jvm = _fs(spark, table_path)
     if not fs.exists(root):
         return []
@@ -41,17 +43,25 @@ def _committed(spark: SparkSession, table_path: str, prefix: str) -> list[int]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[len(prefix) :]))
+                out.append((int(name[len(prefix) :].split(".")[0]), name))
     return sorted(out)
 
 
 def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
     """Delta version numbers whose write committed, ascending."""
-    return _committed(spark, table_path, VERSION_PREFIX)
+    return [n for n, _ in _committed(spark, table_path, VERSION_PREFIX)]
 
 
-def version_path(table_path: str, version: int) -> str:
-    return f"{table_path.rstrip('/')}/{VERSION_PREFIX}{version}"
+def next_version(spark: SparkSession, table_path: str, batch_name: str | None = None) -> tuple[int, str | None]:
+    """Number and path of the next delta. Where the named batch is already
+    stored, its number and no path."""
+    stored = _committed(spark, table_path, VERSION_PREFIX)
+    suffix = f".{batch_name}" if batch_name else ""
+    for number, name in stored:
+        if suffix and name == f"{VERSION_PREFIX}{number}{suffix}":
+            return number, None
+    number = stored[-1][0] + 1 if stored else 1
+    return number, f"{table_path.rstrip('/')}/{VERSION_PREFIX}{number}{suffix}"
 
 
 def compacted_path(table_path: str, version: int) -> str:
@@ -61,11 +71,12 @@ def compacted_path(table_path: str, version: int) -> str:
 def table_parts(spark: SparkSession, table_path: str) -> list[str]:
     """Folders a read combines: the latest compacted copy, then every
     committed delta after it."""
-    versions = committed_versions(spark, table_path)
-    compacted = [c for c in _committed(spark, table_path, COMPACTED_PREFIX) if c <= (versions[-1] if versions else 0)]
-    base = compacted[-1] if compacted else 0
-    parts = [compacted_path(table_path, base)] if compacted else []
-    return parts + [version_path(table_path, v) for v in versions if v > base]
+    versions = _committed(spark, table_path, VERSION_PREFIX)
+    latest = versions[-1][0] if versions else 0
+    compacted = [c for c in _committed(spark, table_path, COMPACTED_PREFIX) if c[0] <= latest]
+    base = compacted[-1][0] if compacted else 0
+    names = [name for _, name in compacted[-1:]] + [name for n, name in versions if n > base]
+    return [f"{table_path.rstrip('/')}/{name}" for name in names]
 
 
 def read_current(spark: SparkSession, table_path: str, with_version: bool = False) -> DataFrame | None:
@@ -79,19 +90,12 @@ def read_current(spark: SparkSession, table_path: str, with_version: bool = Fals
     return df if with_version else df.drop("_version")
 
 
-def read_latest(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The newest committed version folder read as a whole table — for
-    tables that store a full copy in every version."""
-    versions = committed_versions(spark, table_path)
-    return spark.read.parquet(version_path(table_path, versions[-1])) if versions else None
-
-
 def pending_deltas(spark: SparkSession, table_path: str) -> int:
     """How many committed deltas a read applies on top of the latest
     compacted copy."""
     versions = committed_versions(spark, table_path)
     compacted = _committed(spark, table_path, COMPACTED_PREFIX)
-    base = compacted[-1] if compacted else 0
+    base = compacted[-1][0] if compacted else 0
     return sum(1 for v in versions if v > base)
 
 
@@ -99,7 +103,7 @@ def merge_versions(
     spark: SparkSession,
     batch: DataFrame,
     table_path: str,
-    version: int | None = None,
+    batch_name: str | None = None,
     compact_after: int | None = 32,
 ) -> int:
     """Merge order-line versions (with ``_version``) into the table by
@@ -107,16 +111,14 @@ def merge_versions(
 
     Costs one pass over the batch, whatever the table's size, except every
     ``compact_after`` merges, when the deltas are folded into a compacted
-    copy (``None`` never compacts). With ``version`` given (a stream's batch
-    number plus one), a version that already committed is left as it is, so
-    replaying a batch changes nothing.
+    copy (``None`` never compacts). A batch whose ``batch_name`` is already
+    stored is left out, so replaying a stream's batch changes nothing. Returns
+    the number of the batch's delta.
     """
-    versions = committed_versions(spark, table_path)
-    latest = versions[-1] if versions else 0
-    if version is not None and version in versions:
-        return version
-    target = latest + 1 if version is None else version
-    current_lines(batch).write.mode("overwrite").parquet(version_path(table_path, target))
+    target, path = next_version(spark, table_path, batch_name)
+    if path is None:
+        return target
+    current_lines(batch).write.mode("overwrite").parquet(path)
     if compact_after is not None and pending_deltas(spark, table_path) >= compact_after:
         compact(spark, table_path)
     return target
@@ -129,7 +131,7 @@ def compact(spark: SparkSession, table_path: str) -> int | None:
     if not versions:
         return None
     latest = versions[-1]
-    if latest in _committed(spark, table_path, COMPACTED_PREFIX):
+    if latest in [n for n, _ in _committed(spark, table_path, COMPACTED_PREFIX)]:
         return latest
     current = read_current(spark, table_path, with_version=True)
     current.write.mode("overwrite").parquet(compacted_path(table_path, latest))

@@ -60,11 +60,12 @@ def landing_to_trusted(
 
 def upsert_trusted(stream: DataFrame, table_path: str, checkpoint: str, trigger_once: bool = True):
     """Merge every micro-batch of landed rows into the versioned trusted
-    table. Batch ``n`` commits table version ``n + 1``; a replayed batch
-    finds its version committed and changes nothing."""
+    table, which other streams and merges may have written to before. A
+    replayed batch finds itself committed and changes nothing."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        trusted.merge_versions(batch.sparkSession, rules.valid_versions(batch), table_path, version=batch_id + 1)
+        name = sinks.batch_name(batch, batch_id)
+        trusted.merge_versions(batch.sparkSession, rules.valid_versions(batch), table_path, batch_name=name)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()

@@ -182,19 +182,6 @@ def fold_sessions(pieces: DataFrame, gap_seconds: int) -> DataFrame:
     return _folded(_keyed(pieces, gap_seconds))
 
 
-def merge_sessions(existing: DataFrame | None, requests: DataFrame, gap_seconds: int) -> DataFrame:
-    """The whole sessions table after adding ``requests`` (``tenant,
-    received_at``) to the ``existing`` sessions (``tenant, session_start,
-    session_end, n_requests``). Only sessions near a tenant's new requests
-    are folded again; the rest are copied."""
-    new = _as_sessions(requests)
-    if existing is None:
-        return fold_sessions(new, gap_seconds)
-    near = _near(existing, new, gap_seconds)
-    untouched = existing.join(near.select(*SESSION_KEY), SESSION_KEY, "left_anti")
-    return untouched.unionByName(fold_sessions(near.unionByName(new), gap_seconds))
-
-
 def session_changes(existing: DataFrame | None, requests: DataFrame, gap_seconds: int) -> DataFrame:
     """What adding ``requests`` changes in the sessions table: the folded
     sessions (``_removed`` false) and a removal row for every nearby session
@@ -278,8 +265,8 @@ def sessions(
     continues the session), kept as a versioned table at ``path``; read it
     with :func:`read_sessions`.
 
-    Batch ``n`` commits delta ``version=<n + 1>`` holding only the sessions
-    its requests touch and removal rows for sessions they merged away (see
+    Each batch commits the next delta, holding only the sessions its requests
+    touch and removal rows for sessions they merged away (see
     :mod:`stagecraft.sources.trusted` for the folder layout), so a batch
     writes in proportion to itself, a replayed batch changes nothing, and the
     table is complete after every batch. Only stored sessions within one gap
@@ -290,8 +277,8 @@ def sessions(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        version = batch_id + 1
-        if version in trusted.committed_versions(spark, path):
+        version, delta_path = trusted.next_version(spark, path, sinks.batch_name(batch, batch_id))
+        if delta_path is None:
             return
         requests = batch.select("tenant", "received_at").persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -308,7 +295,7 @@ def sessions(
             lo, hi = F.lit(span["lo"]).cast(kind), F.lit(span["hi"]).cast(kind)
             existing = read_sessions(spark, path, lo, hi)
             changes = session_changes(existing, requests, gap_seconds).withColumn("_version", F.lit(version))
-            changes.write.mode("overwrite").parquet(trusted.version_path(path, version))
+            changes.write.mode("overwrite").parquet(delta_path)
         finally:
             requests.unpersist()
         if compact_after is not None and trusted.pending_deltas(spark, path) >= compact_after:

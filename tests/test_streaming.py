@@ -7,7 +7,9 @@ import os
 
 from pyspark.sql import types as T
 
+from stagecraft.plans import orders as order_rules
 from stagecraft.sources import trusted
+from stagecraft.streaming import orders as order_streams
 from stagecraft.streaming import readings as reading_streams
 from stagecraft.streaming import requests as request_streams
 from stagecraft.streaming import sinks
@@ -129,6 +131,31 @@ def test_repeated_log_rows_are_dropped_across_batches(spark, scratch):
     assert sorted(r["request_id"] for r in sinks.read_appended(spark, out).collect()) == [1, 2, 3]
 
 
+def test_a_second_stream_adds_to_what_the_first_wrote(spark, scratch):
+    one = spark.createDataFrame([(1, _t(10), "t", "x", "{}")], REQUEST_SCHEMA)
+    two = spark.createDataFrame([(2, _t(12), "t", "x", "{}")], REQUEST_SCHEMA)
+    log, table = f"{scratch}/log", f"{scratch}/sessions"
+    for name, rows in (("one", one), ("two", two)):
+        rows.coalesce(1).write.parquet(f"{scratch}/{name}")
+        for start, out in ((request_streams.dedupe_to, log), (request_streams.sessions, table)):
+            stream = spark.readStream.schema(REQUEST_SCHEMA).parquet(f"{scratch}/{name}")
+            sinks.run_to_end(start(stream, out, f"{out}-checkpoint-{name}"))
+    assert sorted(r["request_id"] for r in sinks.read_appended(spark, log).collect()) == [1, 2]
+    assert sorted(r["session_start"] for r in request_streams.read_sessions(spark, table).collect()) == [_t(10), _t(12)]
+
+
+def test_a_stream_adds_to_a_table_that_a_merge_began(spark, scratch, odd_dir):
+    raw = spark.read.parquet(f"{odd_dir}/landed_orders.parquet")
+    valid = order_rules.valid_versions(raw)
+    first = valid.agg({"order_ref": "min"}).first()[0]
+    trusted.merge_versions(spark, valid.where(valid["order_ref"] == first), f"{scratch}/table")
+    raw.where(raw["order_ref"] != first).coalesce(1).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema(raw.schema).parquet(f"{scratch}/in")
+    sinks.run_to_end(order_streams.upsert_trusted(stream, f"{scratch}/table", f"{scratch}/checkpoint"))
+    assert trusted.committed_versions(spark, f"{scratch}/table") == [1, 2]
+    assert trusted.read_current(spark, f"{scratch}/table").count() == order_rules.current_lines(valid).count()
+
+
 def test_requests_logged_weeks_late_are_neither_lost_nor_repeated(spark, scratch):
     body = "{}"
     later = dt.datetime(2026, 3, 1, 12)

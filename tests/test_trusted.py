@@ -37,12 +37,12 @@ def test_merges_in_any_order_and_twice(spark, odd_dir, scratch):
     assert _table(spark, forward) == expected
 
 
-def test_replayed_version_changes_nothing(spark, odd_dir, scratch):
+def test_replayed_batch_changes_nothing(spark, odd_dir, scratch):
     raw = spark.read.parquet(f"{odd_dir}/landed_orders.parquet")
     valid, _ = rules.clean_orders(raw)
     path = f"{scratch}/t"
-    assert trusted.merge_versions(spark, valid, path, version=1) == 1
-    assert trusted.merge_versions(spark, valid.limit(5), path, version=1) == 1
+    assert trusted.merge_versions(spark, valid, path, batch_name="0.a") == 1
+    assert trusted.merge_versions(spark, valid.limit(5), path, batch_name="0.a") == 1
     assert trusted.committed_versions(spark, path) == [1]
     assert len(_table(spark, path)) == rules.current_lines(valid).count()
 
