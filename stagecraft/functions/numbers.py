@@ -18,11 +18,12 @@ NUMBER_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 # An optionally signed run of digits, with optional surrounding white space.
 INTEGER_PATTERN = r"^\s*[+-]?\d+\s*$"
 
-# The same forms without surrounding white space.
-STRICT_NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-STRICT_INTEGER_PATTERN = r"^[+-]?\d+$"
+# The same forms without surrounding white space. "$" alone would also match
+# before a final line break.
+STRICT_NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$(?!\n)"
+STRICT_INTEGER_PATTERN = r"^[+-]?\d+$(?!\n)"
 
-DIGITS_PATTERN = r"^\d+$"
+DIGITS_PATTERN = r"^\d+$(?!\n)"
 
 _WHITE = r"^\s+|\s+$"
 

@@ -13,9 +13,8 @@ from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..functions.numbers import INTEGER_PATTERN, NUMBER_PATTERN, STRICT_INTEGER_PATTERN, STRICT_NUMBER_PATTERN
+from ..functions.numbers import DIGITS_PATTERN, INTEGER_PATTERN, NUMBER_PATTERN, STRICT_INTEGER_PATTERN, STRICT_NUMBER_PATTERN
 from ..functions.text import fold_distinct, trim_lower
 from ..functions.timestamps import parse_order_time, parse_space_time, text_date
 from ..operators import components, sketches
@@ -435,7 +434,8 @@ FROM landed_orders GROUP BY 1
 def order_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per order: rows, distinct line numbers (as integers) and the first
     and last landing times."""
-    line = F.when(F.col("line_no").rlike(r"^\d+$"), F.col("line_no").cast(T.DecimalType(38, 0)))
+    # without leading zeros, equal numbers are equal texts of any length
+    line = F.when(F.col("line_no").rlike(DIGITS_PATTERN), F.regexp_replace("line_no", r"^0+(?=\d)", ""))
     landed = parse_space_time(F.col("landed_at"))
     return _orders(spark, tables_dir).groupBy("order_ref").agg(
         F.count(F.lit(1)).alias("n_rows"),

@@ -385,8 +385,10 @@ def order_column_profile_approx(spark: SparkSession, tables_dir: str) -> DataFra
 def sampled_orders(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A repeatable Bernoulli sample of about ``fraction`` of the rows.
 
-    Every row occurrence is kept independently; the same seed over the same
-    stored table gives the same rows.
+    Every row occurrence is kept independently, by a hash of the seed and the
+    row's place in its file. So the same seed over the same stored table gives
+    the same rows, however Spark splits the files.
     """
-    return _orders(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return _orders(spark, tables_dir).where(F.pmod(place, F.lit(1_000_000)) < round(fraction * 1_000_000))
 

@@ -60,6 +60,8 @@ def typed_literal(value, dtype: T.DataType):
     if isinstance(dtype, T.StringType):
         return str(value)
     text = str(value).strip()
+    if "_" in text:  # Python would read "1_000" as a number
+        raise _Unreadable
     try:
         if isinstance(dtype, T.BooleanType):
             if isinstance(value, bool):
@@ -89,10 +91,12 @@ def typed_literal(value, dtype: T.DataType):
 
 
 def _literal_column(value, dtype: T.DataType) -> Column:
-    lit = F.lit(value)
-    if isinstance(dtype, T.TimestampNTZType) and isinstance(value, _dt.datetime):
-        lit = lit.cast(T.TimestampNTZType())
-    return lit
+    """The literal as a constant. Times go to Spark as text, so that the session's
+    time zone holds and not that of the Python process."""
+    if not isinstance(value, _dt.datetime):
+        return F.lit(value)
+    text = F.lit(value.isoformat(sep=" "))
+    return text.cast(T.TimestampType()).cast(dtype) if value.tzinfo else text.cast(dtype)
 
 
 def condition(df: DataFrame, column: str, op: str, value) -> Column | None:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .filters import _Unreadable, typed_literal
+from .filters import _literal_column, _Unreadable, typed_literal
 from .names import StageError, col
 
 
@@ -49,7 +49,7 @@ def fill_missing_values(df: DataFrame, fills: Mapping[str, object] | None) -> Da
                 lit = int(lit)
             if isinstance(dtype, T.DecimalType):
                 lit = Decimal(str(lit)).quantize(Decimal(1).scaleb(-dtype.scale))
-        replace[name] = F.when(_is_missing(col(name), dtype), F.lit(lit).cast(dtype)).otherwise(col(name))
+        replace[name] = F.when(_is_missing(col(name), dtype), _literal_column(lit, dtype).cast(dtype)).otherwise(col(name))
     return df.select(*[replace.get(c, col(c)).alias(c) if c in replace else col(c) for c in df.columns])
 
 

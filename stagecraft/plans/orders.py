@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.numbers import DIGITS_PATTERN, STRICT_NUMBER_PATTERN, strip_white
+from ..functions.numbers import DIGITS_PATTERN, NUMBER_PATTERN, strip_white
 from ..functions.text import nfc
 from ..functions.timestamps import parse_order_time, parse_space_time
 
@@ -59,7 +59,7 @@ TRUSTED_COLUMNS = [f.name for f in TRUSTED_SCHEMA.fields]
 
 # Printable ASCII with no outer spaces: such text is already trimmed and
 # NFC, so only other values go through the normaliser.
-_PLAIN_ASCII = r"^([\x21-\x7E]([\x20-\x7E]*[\x21-\x7E])?)?$"
+_PLAIN_ASCII = r"^([\x21-\x7E]([\x20-\x7E]*[\x21-\x7E])?)?$(?!\n)"
 
 _INT_TEXT = r"^\s*[+-]?\d+\s*$"
 _PRICE_TEXT = r"^\s*\d+(\.\d{1,2})?\s*$"
@@ -94,7 +94,7 @@ def failure_reason() -> Column:
 def typed_columns() -> list[Column]:
     """The trusted columns computed from raw text (for rows that passed)."""
     discount = F.when(
-        F.col("discount").rlike(r"^\s*" + STRICT_NUMBER_PATTERN[1:-1] + r"\s*$"),
+        F.col("discount").rlike(NUMBER_PATTERN),
         strip_white(F.col("discount")).try_cast(T.DecimalType(4, 2)),
     )
     tags = F.coalesce(

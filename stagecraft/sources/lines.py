@@ -21,13 +21,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toString()
 
 
-def numbered_lines(spark: SparkSession, root: str) -> DataFrame:
+def numbered_lines(spark: SparkSession, root: str, names: str = "*") -> DataFrame:
     """``(location, line_no, line)`` for every line of every file below
-    ``root``; ``location`` is the file's path relative to ``root`` and
+    ``root`` whose name matches the glob ``names``; ``location`` is the file's path relative to ``root`` and
     ``line_no`` counts from 1. Line breaks (``\\n``, ``\\r\\n``) are removed."""
     prefix = qualified(spark, root).rstrip("/") + "/"
     raw = (
         spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", names)
         .text(root)
         .select(
             F.col("_metadata.file_path").alias("uri"),

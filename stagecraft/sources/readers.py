@@ -79,14 +79,14 @@ def scan_json(spark: SparkSession, paths: str | list[str], schema: T.StructType)
     reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json")
     lines = reader.text(paths).select(F.col("value").alias("line"))
     parsed = _json_rows(lines).where(F.col("_is_object"))
-    obj = F.try_variant_get(F.col("_doc"), "$", schema.simpleString())
+    obj = F.try_variant_get(F.col("_doc"), "$", f"struct<{schema.toDDL()}>")
     return parsed.select(obj.alias("_obj")).select("_obj.*")
 
 
 def json_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """``(location, line_no, line)`` of every non-blank line below ``root``
-    that is not one complete JSON object."""
-    lines = numbered_lines(spark, root)
+    """``(location, line_no, line)`` of every non-blank line of the ``.json``
+    files below ``root`` that is not one complete JSON object."""
+    lines = numbered_lines(spark, root, "*.json")
     parsed = _json_rows(lines)
     return parsed.where(~F.col("_is_object") & (F.trim(F.col("line")) != "")).select("location", "line_no", "line")
 
