@@ -1,12 +1,13 @@
 """Removal of repeated runs of lines.
 
 A run of lines that already stood earlier in the corpus is deleted; its first
-occurrence stays. Runs are found by winnowing: in every window of ``run``
+occurrence stays. A run has several lines or one long line, as a line often holds
+a whole paragraph. Runs of lines are found by winnowing: in every window of ``run``
 consecutive lines the smallest line hash is selected as the window's
 fingerprint, so any two copies of a run select the same lines. Only windows
 whose fingerprint occurs elsewhere are looked at further. There the match is
 extended line by line over the whole window, and overlapping windows join into
-the full repeated run. Copies are never paired with each other: each window
+the full repeated run. A long line is a window of its own. Copies are never paired with each other: each window
 looks up its first occurrence, found by an aggregate that combines inside every
 task, so a passage in a third of all documents costs no more than any other.
 
@@ -23,21 +24,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .scratch import stored
+from .words import word_count
 
 #: Shortest repeated run, in lines, that is removed.
 RUN_LINES = 2
 
+#: Words from which on a single line is a run.
+RUN_WORDS = 50
+
 _SPACE = " \t\n\x0b\x0c\r"
 
 
-def _line_hashes(text: Column) -> Column:
-    """``(n, h)`` of each line that is not blank: its number from 0, its hash."""
+def _line_hashes(text: Column, words: int) -> Column:
+    """``(n, h, long)`` of each line that is not blank: its number from 0, its hash,
+    and whether it has at least ``words`` words."""
     trimmed = F.transform(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(_SPACE)))
-    hashed = F.transform(trimmed, lambda x, n: F.struct(n.alias("n"), F.when(x != "", F.xxhash64(x)).alias("h")))
+
+    def line(x: Column, n: Column) -> Column:
+        # words are counted only where there are bytes enough for them
+        long = (F.octet_length(x) >= 2 * words - 1) & (word_count(x) >= words)
+        return F.struct(n.alias("n"), F.when(x != "", F.xxhash64(x)).alias("h"), long.alias("long"))
+
+    hashed = F.transform(trimmed, line)
     return F.filter(hashed, lambda x: x["h"].isNotNull())
 
 
-def repeated_lines(docs: DataFrame, run: int = RUN_LINES) -> DataFrame:
+def repeated_lines(docs: DataFrame, run: int = RUN_LINES, words: int = RUN_WORDS) -> DataFrame:
     """``(doc_id, body, dropped)``: the numbers of the lines to delete.
 
     ``body`` is the 64-bit hash of the text and, with ``doc_id``, names the
@@ -53,10 +65,25 @@ def repeated_lines(docs: DataFrame, run: int = RUN_LINES) -> DataFrame:
             F.transform(F.slice(lines, i + 1, run), lambda x: x["n"]).alias("covers"),
         ),
     )
-    keyed = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("body"), _line_hashes(F.col("text")).alias("lines"))
-    placed = stored(
-        keyed.where(F.size("lines") >= run).select("doc_id", "body", F.inline(windows)), "line-windows"
+    single = F.filter(
+        F.transform(
+            lines,
+            lambda x, i: F.when(
+                x["long"],
+                F.struct(
+                    i.alias("at"),
+                    x["h"].alias("fingerprint"),
+                    F.xxhash64(F.array(x["h"])).alias("content"),
+                    F.array(x["n"]).alias("covers"),
+                ),
+            ),
+        ),
+        lambda x: x.isNotNull(),
     )
+    several = F.when(F.size(lines) >= run, windows).otherwise(F.slice(single, 1, 0))
+    hashed = _line_hashes(F.col("text"), words).alias("lines")
+    keyed = docs.where(F.col("text").isNotNull()).select("doc_id", F.xxhash64("text").alias("body"), hashed)
+    placed = stored(keyed.select("doc_id", "body", F.inline(F.concat(several, single))), "line-windows")
     # min and max of the places differ exactly where a fingerprint has two or more
     place = F.struct("doc_id", "body", "at")
     shared = placed.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("z")).where("a != z")
@@ -70,9 +97,9 @@ def repeated_lines(docs: DataFrame, run: int = RUN_LINES) -> DataFrame:
     )
 
 
-def without_repeated_lines(docs: DataFrame, run: int = RUN_LINES) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, run: int = RUN_LINES, words: int = RUN_WORDS) -> DataFrame:
     """``docs`` with shortened texts, and the column ``n_lines_dropped`` (long)."""
-    cuts = stored(repeated_lines(docs, run), "line-cuts").select(
+    cuts = stored(repeated_lines(docs, run, words), "line-cuts").select(
         F.col("doc_id").alias("_id"), F.col("body").alias("_body"), "dropped"
     )
     joined = (

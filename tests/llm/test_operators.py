@@ -74,6 +74,14 @@ def test_repeated_lines(docs):
     assert got[15] == "end." and got[16] is None and got[17] == ""
 
 
+def test_repeated_long_line(spark):
+    long, short = " ".join(f"w{i}" for i in range(50)), " ".join(f"w{i}" for i in range(49))
+    texts = [f"a\n{long}\nb", f"c\n {long}\nd", long, short, short, f"{long}\ne\n{long}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["text"], r["n_lines_dropped"]) for r in lines.without_repeated_lines(rows).collect()}
+    assert got == {0: (texts[0], 0), 1: ("c\nd", 1), 3: (short, 0), 4: (short, 0), 5: ("e", 2)}
+
+
 def test_token_files_round_trip(spark, docs):
     from tokenizers import Tokenizer
 
