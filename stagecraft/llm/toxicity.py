@@ -10,7 +10,8 @@ Since every subsequence has at most ``MAX_GAP`` skipped letters, the kernel is a
 inner product of weighted subsequence counts. A trained machine is therefore one
 weight per subsequence, and a sentence is scored by summing over its letters,
 however many landmarks there are. A document's score follows its most toxic
-sentence, turned into a probability on the training documents.
+sentence, turned into a probability on the training documents, each scored by a
+machine that was trained without it.
 
 Only a label's documents are known to be toxic, not their sentences. Training
 starts with all sentences of toxic documents and then keeps, in each of them, the
@@ -36,9 +37,14 @@ from pyspark.sql import functions as F
 from .words import text_bytes
 
 #: Most labelled documents of each class, by hash, that the classifier is trained
-#: on, and the most characters it reads of each. Scores are for whole texts.
+#: on. It reads their whole texts, as scoring does.
 TRAINING_DOCUMENTS = 800
-TRAINING_CHARS = 1_200
+
+#: Parts of the training documents that are scored by a machine trained on the others.
+FOLDS = 4
+
+#: Texts whose letters are held in memory together.
+BATCH_TEXTS = 64
 
 LANDMARKS = 400
 MAX_GAP = 1
@@ -82,32 +88,49 @@ def _sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return _CODES[data], np.cumsum(starts)
 
 
+def _slices(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bytes of the texts and where each starts, ``BATCH_TEXTS`` at a time."""
+    for i in range(0, len(column), BATCH_TEXTS):
+        data, offsets = text_bytes(column.slice(i, BATCH_TEXTS))
+        yield data[int(offsets[0]) : int(offsets[-1])], offsets - offsets[0]
+
+
+def _counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sentence, number and weighted count of each distinct subsequence, in order;
+    counts are scaled so that long or repetitive sentences weigh no more than
+    others. Then the first sentence of each text."""
+    codes, sentence = _sentences(data, offsets)
+    keys, weights = [np.empty(0, np.int64)], []
+    for places, numbers, weight in _subsequences(codes):
+        keys.append((sentence[places] * _LETTERS**3 + numbers) * len(_GAPS) + len(weights))
+        weights.append(weight)
+    found = np.sort(np.concatenate(keys))
+    distinct = found // len(_GAPS)
+    firsts = np.flatnonzero(np.diff(distinct, prepend=-1))
+    values = np.add.reduceat(np.array(weights)[found % len(_GAPS)], firsts) if len(found) else np.empty(0)
+    rows, numbers = np.divmod(distinct[firsts], _LETTERS**3)
+    values /= np.sqrt(1 + np.bincount(rows, values**2, 1))[rows]
+    return rows, numbers, values.astype(np.float32), sentence[offsets]
+
+
 def sentence_scores(column: pa.Array, weights: np.ndarray) -> np.ndarray:
-    """The highest sentence score of each text."""
-    out = np.zeros(len(column))
-    for i in range(0, len(column), 64):
-        data, offsets = text_bytes(column.slice(i, 64))
-        low, high = int(offsets[0]), int(offsets[-1])
-        data, offsets = data[low:high], offsets - low
-        codes, sentence = _sentences(data, offsets)
-        sums, sizes = np.zeros(int(sentence[-1]) + 1), np.ones(int(sentence[-1]) + 1)
-        for places, numbers, weight in _subsequences(codes):
-            sums += np.bincount(sentence[places], weights[numbers] * weight, len(sums))
-            sizes += np.bincount(sentence[places], None, len(sizes)) * weight**2
-        best = sums / np.sqrt(sizes)
-        for k in range(len(offsets) - 1):
-            a, b = sentence[offsets[k]], sentence[max(offsets[k + 1] - 1, offsets[k])]
-            out[i + k] = best[a : b + 1].max() if offsets[k + 1] > offsets[k] else 0.0
-    return out
-
-
-def _machine(points: np.ndarray, labels: np.ndarray, turns: int = 200) -> np.ndarray:
+    """The highest sentence score of each text, 0 at least."""
+    out = []
+    for data, offsets in _slices(column):
+        rows, numbers, values, edges = _counts(data, offsets)
+        scores = np.bincount(rows, weights[numbers] * values, int(edges[-1]) + 1)
+        out += [scores[a:b].max(initial=0.0) for a, b in zip(edges[:-1], edges[1:], strict=True)]
+    return np.array(out)
+
+
+def _machine(x: np.ndarray, labels: np.ndarray, used: np.ndarray, turns: int = 200) -> np.ndarray:
     """A linear support vector machine (squared hinge loss, both classes weighing
-    the same); the last weight is the offset."""
-    x = np.hstack([points, np.ones((len(points), 1), np.float32)])
-    cost = np.where(labels > 0, 0.5 / max((labels > 0).sum(), 1), 0.5 / max((labels < 0).sum(), 1)).astype(np.float32)
+    the same) on the ``used`` rows; the last column of ``x`` is 1, its weight the offset."""
+    bad, clean = used & (labels > 0), used & (labels < 0)
+    cost = (bad * (0.5 / max(bad.sum(), 1)) + clean * (0.5 / max(clean.sum(), 1))).astype(np.float32)
     w, momentum = np.zeros(x.shape[1], np.float32), np.float32(0)
-    step = np.float32(1.0 / (2 * np.linalg.eigvalsh(x.T @ (x * cost[:, None]))[-1] + 1e-5))
+    spread = sum(x[i : i + 4096].T @ (x[i : i + 4096] * cost[i : i + 4096, None]) for i in range(0, len(x), 4096))
+    step = np.float32(1.0 / (2 * np.linalg.eigvalsh(spread)[-1] + 1e-5))
     for _ in range(turns):
         ahead = w + np.float32(0.9) * momentum
         slack = np.maximum(0, 1 - labels * (x @ ahead))
@@ -137,46 +160,53 @@ def _landmarks(texts: list[str], toxic: np.ndarray) -> list[str]:
     return typical + [w for w in frequent if w not in typical][: LANDMARKS // 2]
 
 
+def _points(data: np.ndarray, offsets: np.ndarray, project: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each sentence with subsequences as a point (with a last column of 1), and
+    the text it is from."""
+    rows, numbers, values, edges = _counts(data, offsets)
+    full, starts = np.unique(rows, return_index=True)
+    points = np.ones((len(full), project.shape[1] + 1), np.float32)
+    for i, (a, b) in enumerate(zip(starts, [*starts[1:], len(rows)], strict=True)):
+        points[i, :-1] = values[a:b] @ project[numbers[a:b]]
+    return points, np.searchsorted(edges, full, "right") - 1
+
+
+def _trained(points: np.ndarray, labels: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """The machine that keeps only the highest sentence of each toxic document."""
+    used = np.ones(len(points), bool)
+    for _ in range(4):
+        machine = _machine(points, labels, used)
+        # sentences by document, the highest score first
+        order = np.lexsort((-(points @ machine), owner))
+        used = labels < 0
+        used[order[np.flatnonzero(np.diff(owner[order], prepend=-1))]] = True
+    return machine
+
+
 def train(texts: list[str], toxic: np.ndarray, share: float) -> tuple[np.ndarray, float, float]:
     """Weights by subsequence, and slope and offset of the probability; ``share``
     is that of toxic documents among all, of which the texts are a sample."""
-    data, offsets = text_bytes(pa.array([t[:TRAINING_CHARS] for t in texts]))
-    codes, sentence = _sentences(data, offsets)
-    count, dims = int(sentence[-1]) + 1, _LETTERS**3
-    owner = np.zeros(count, np.int64)
-    owner[sentence[:-1]] = np.searchsorted(offsets, np.arange(len(data)), "right") - 1
-    places, numbers, weight = (np.concatenate(x) for x in zip(*[(p.astype(np.int32), n.astype(np.int32), np.full(len(p), w, np.float32)) for p, n, w in _subsequences(codes)], strict=True))
-    rows = sentence[places].astype(np.int32)
-    del places
-    norm = np.sqrt(1 + np.bincount(rows, weight**2, count))
-    guilty = toxic[owner] > 0
-    full = np.flatnonzero(np.bincount(rows, None, count) > 0)
-    order = np.argsort(rows, kind="stable")
-    edges = np.searchsorted(rows[order], np.arange(count + 1))
+    column, dims = pa.array(texts, pa.large_string()), _LETTERS**3
     landmark = np.stack([_subsequence_counts(word, dims) for word in _landmarks(texts, toxic)])
     values, vectors = np.linalg.eigh(landmark @ landmark.T)
     strong = values > 1e-4 * values[-1]
     basis = (vectors[:, strong] / np.sqrt(values[strong])).astype(np.float32)
     project = (basis.T @ landmark).T
-    points = np.zeros((count, project.shape[1]), np.float32)
-    for s in full:
-        at = order[edges[s] : edges[s + 1]]
-        points[s] = weight[at].astype(np.float32) @ project[numbers[at]] / norm[s]
-    used = full
-    for _ in range(4):
-        machine = _machine(points[used], np.where(guilty[used], 1.0, -1.0).astype(np.float32))
-        scores = points @ machine[:-1]
-        best = {}
-        for s in full[guilty[full]]:
-            if owner[s] not in best or scores[s] > scores[best[owner[s]]]:
-                best[owner[s]] = s
-        used = np.concatenate([full[~guilty[full]], np.array(list(best.values()), np.int64)])
-    weights = project @ machine[:-1]
-    top = np.full(len(texts), -np.inf)
-    np.maximum.at(top, owner[full], scores[full])
-    top[np.isinf(top)] = 0.0
+    parts = [_points(data, offsets, project) for data, offsets in _slices(column)]
+    points = np.concatenate([p for p, _ in parts])
+    owner = np.concatenate([o + i * BATCH_TEXTS for i, (_, o) in enumerate(parts)])
+    del parts
+    guilty = toxic[owner] > 0
+    labels = np.where(guilty, 1.0, -1.0).astype(np.float32)
+    weights = project @ _trained(points, labels, owner)[:-1]
+    top = np.zeros(len(texts))
+    for fold in range(FOLDS):
+        others = owner % FOLDS != fold
+        if 0 < guilty[others].sum() < others.sum():
+            machine = _trained(points[others], labels[others], owner[others])
+            np.maximum.at(top, owner[~others], points[~others, :-1] @ machine[:-1])
     slope, offset, scale = 1.0, 0.0, top.std() or 1.0
-    part = np.where(toxic > 0, share / toxic.mean(), (1 - share) / (1 - toxic.mean())) / len(texts)
+    part = np.where(toxic > 0, share / toxic.mean(), (1 - share) / (1 - toxic.mean())) / len(toxic)
     for _ in range(5000):
         wrong = part * (1 / (1 + np.exp(-np.clip(slope * top / scale + offset, -30, 30))) - toxic)
         slope, offset = slope - 3 * (wrong @ top) / scale, offset - 3 * wrong.sum()
@@ -186,7 +216,7 @@ def train(texts: list[str], toxic: np.ndarray, share: float) -> tuple[np.ndarray
 def toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """``(doc_id, score)`` for all ``docs``; labelled: ``(text, toxic)``."""
     chosen = labelled.where("text is not null and toxic is not null")
-    rows = chosen.select(F.substring("text", 1, TRAINING_CHARS).alias("text"), (F.col("toxic") > 0).alias("toxic"), F.xxhash64("text").alias("h"))
+    rows = chosen.select("text", (F.col("toxic") > 0).alias("toxic"), F.xxhash64("text").alias("h"))
     sizes = {r["toxic"]: r["count"] for r in chosen.groupBy((F.col("toxic") > 0).alias("toxic")).count().collect()}
     sample = [r for kind in sizes for r in rows.where(F.col("toxic") == kind).orderBy("h").limit(TRAINING_DOCUMENTS).collect()]
     if len(sizes) == 2:

@@ -7,9 +7,10 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from stagecraft.llm import fingerprints, lines, minhash, mixing, packing, personal_data, quality, substrings, token_files
+from stagecraft.llm import fingerprints, lines, minhash, mixing, packing, personal_data, quality, substrings, token_files, toxicity
 from stagecraft.llm.jobs import tokenizer_file
 from stagecraft.llm.scratch import scratch_path
 
@@ -142,6 +143,20 @@ def test_personal_data():
     ]
 
 
+def toxic_scores(texts):
+    """Scores by a machine trained on made-up texts; half of them end in an insult."""
+    random = np.random.default_rng(3)
+    sentences = [" ".join("".join(w) for w in random.choice(list("aeklmnrs"), (8, 5))) + ". " for _ in range(40 * 30)]
+    training = ["".join(sentences[i : i + 30]) + ("You idiot." if i % 60 else "") for i in range(0, len(sentences), 30)]
+    weights, slope, offset = toxicity.train(training, np.array([float(t.endswith("idiot.")) for t in training]), 0.5)
+    return slope * toxicity.sentence_scores(pa.array(texts), weights) + offset
+
+
+def test_toxicity_learns_from_whole_texts():
+    insult, clean = toxic_scores(["Such an idiot.", "Kamel rensa lake."])
+    assert insult > 0 > clean
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     model = tokenizer_file("word_bpe_49k.json")
