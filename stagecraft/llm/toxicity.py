@@ -2,7 +2,9 @@
 
 Two words are alike if they share subsequences of three letters. Gaps are
 allowed and weigh less, so an insult with an inserted character or an unusual
-ending still resembles its plain form. A sentence's kernel with a landmark is the
+ending still resembles its plain form. Symbols and digits between letters are
+passed over, and single letters with white space between them are one word, so
+``i.d.i.o.t`` and ``i d i o t`` are read like the plain word. A sentence's kernel with a landmark is the
 sum over its words. The landmarks are words of the training sentences; a linear
 support vector machine is trained in the Nyström space they span.
 
@@ -34,6 +36,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .scratch import stored
 from .words import text_bytes
 
 #: Most labelled documents of each class, by hash, that the classifier is trained
@@ -56,8 +59,8 @@ _GAPS = [(a, b) for a in range(1, MAX_GAP + 2) for b in range(1, MAX_GAP + 2) if
 
 
 def _alphabet() -> np.ndarray:
-    """A code for each byte: letters by case, other characters of words by hash,
-    and 0 for what separates words."""
+    """A code for each byte: letters whatever their case, other characters of words
+    by hash, and 0 for symbols, digits and white space."""
     codes = np.zeros(256, np.int64)
     codes[128:] = 27 + np.arange(128) % (_LETTERS - 27)
     for n in range(26):
@@ -66,26 +69,46 @@ def _alphabet() -> np.ndarray:
 
 
 _CODES = _alphabet()
-_ENDS = np.isin(np.arange(256), list(b".!?\n"))
+_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+_STOPS = np.isin(np.arange(256), list(b".!?"))
 
+#: First bytes of characters that are symbols, and how many bytes follow.
+_SYMBOLS = {0xC2: 1, 0xE2: 2}
 
-def _subsequences(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+
+def _subsequences(codes: np.ndarray, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
     """Places, numbers and weight of the three-letter subsequences in words."""
     for a, b in _GAPS:
         n = len(codes) - a - b
         if n > 0:
-            parts = [codes[i : i + n] for i in range(a + b + 1)]
-            inside = np.flatnonzero(np.logical_and.reduce([p > 0 for p in parts]))
-            number = (parts[0][inside] * _LETTERS + parts[a][inside]) * _LETTERS + parts[a + b][inside]
+            inside = np.flatnonzero(words[:n] == words[a + b :])
+            number = (codes[inside] * _LETTERS + codes[inside + a]) * _LETTERS + codes[inside + a + b]
             yield inside, number, GAP_WEIGHT ** (a + b - 2)
 
 
-def _sentences(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The letter codes, and the sentence each byte lies in; texts start new ones."""
+def _letters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Code, word and sentence of each letter, and the first sentence of each text.
+
+    Sentences end at line breaks, and at punctuation before white space.
+    """
+    codes, space = _CODES[data], _SPACE[data]
+    for first, more in _SYMBOLS.items():
+        for k in range(more + 1):
+            codes[np.flatnonzero(data == first) + k] = 0
     starts = np.zeros(len(data) + 1, np.int64)
-    starts[1:] = _ENDS[data]
+    starts[:-1] = data == 10
+    starts[1:-1] |= space[1:] & _STOPS[data[:-1]]
     starts[offsets] = 1
-    return _CODES[data], np.cumsum(starts)
+    sentence = np.cumsum(starts)
+    at = np.flatnonzero(codes)
+    own, gaps = sentence[at], np.cumsum(space)[at]
+    begins = np.diff(gaps, prepend=-1) + np.diff(own, prepend=-1) > 0
+    # words of one character, which can have several bytes
+    word = np.cumsum(begins) - 1
+    single = np.bincount(word, data[at] >> 6 != 2) == 1
+    heads = np.flatnonzero(begins)[1:]
+    begins[heads[single[1:] & single[:-1] & (own[heads] == own[heads - 1])]] = False
+    return codes[at], np.cumsum(begins), own, sentence[offsets]
 
 
 def _slices(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -99,9 +122,9 @@ def _counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """Sentence, number and weighted count of each distinct subsequence, in order;
     counts are scaled so that long or repetitive sentences weigh no more than
     others. Then the first sentence of each text."""
-    codes, sentence = _sentences(data, offsets)
+    codes, words, sentence, edges = _letters(data, offsets)
     keys, weights = [np.empty(0, np.int64)], []
-    for places, numbers, weight in _subsequences(codes):
+    for places, numbers, weight in _subsequences(codes, words):
         keys.append((sentence[places] * _LETTERS**3 + numbers) * len(_GAPS) + len(weights))
         weights.append(weight)
     found = np.sort(np.concatenate(keys))
@@ -110,7 +133,7 @@ def _counts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     values = np.add.reduceat(np.array(weights)[found % len(_GAPS)], firsts) if len(found) else np.empty(0)
     rows, numbers = np.divmod(distinct[firsts], _LETTERS**3)
     values /= np.sqrt(1 + np.bincount(rows, values**2, 1))[rows]
-    return rows, numbers, values.astype(np.float32), sentence[offsets]
+    return rows, numbers, values.astype(np.float32), edges
 
 
 def sentence_scores(column: pa.Array, weights: np.ndarray) -> np.ndarray:
@@ -142,7 +165,8 @@ def _machine(x: np.ndarray, labels: np.ndarray, used: np.ndarray, turns: int = 2
 def _subsequence_counts(word: str, dims: int) -> np.ndarray:
     """A word's weighted subsequence counts, scaled to length 1."""
     out = np.zeros(dims, np.float32)
-    for _, numbers, weight in _subsequences(_CODES[np.frombuffer(word.encode(), np.uint8)]):
+    codes = _CODES[np.frombuffer(word.encode(), np.uint8)]
+    for _, numbers, weight in _subsequences(codes, np.zeros(len(codes))):
         np.add.at(out, numbers, weight)
     return out / max(float(np.linalg.norm(out)), 1e-6)
 
@@ -217,8 +241,14 @@ def toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """``(doc_id, score)`` for all ``docs``; labelled: ``(text, toxic)``."""
     chosen = labelled.where("text is not null and toxic is not null")
     rows = chosen.select("text", (F.col("toxic") > 0).alias("toxic"), F.xxhash64("text").alias("h"))
-    sizes = {r["toxic"]: r["count"] for r in chosen.groupBy((F.col("toxic") > 0).alias("toxic")).count().collect()}
-    sample = [r for kind in sizes for r in rows.where(F.col("toxic") == kind).orderBy("h").limit(TRAINING_DOCUMENTS).collect()]
+    hashes = stored(rows.select("toxic", "h"), "label-hashes")
+    sizes = {r["toxic"]: r["count"] for r in hashes.groupBy("toxic").count().collect()}
+    sample = []
+    for kind in sizes:
+        # the last hash of the sample is found first, so that few texts travel
+        last = hashes.where(F.col("toxic") == kind).orderBy("h").limit(TRAINING_DOCUMENTS).agg(F.max("h")).first()[0]
+        taken = rows.where((F.col("toxic") == kind) & (F.xxhash64("text") <= last))
+        sample += taken.orderBy("h").limit(TRAINING_DOCUMENTS).collect()
     if len(sizes) == 2:
         toxic = np.array([float(r["toxic"]) for r in sample])
         weights, slope, offset = train([r["text"] for r in sample], toxic, sizes[True] / sum(sizes.values()))

@@ -126,6 +126,14 @@ def test_fingerprints(docs):
     assert rows[16]["fingerprint"] == "" and rows[5]["near_edited"] > rows[5]["near_next"]
 
 
+def test_toxicity_from_tables(spark):
+    # made-up labelled texts
+    rows = [(i, f"Kamel rensa lake {i}. " + ("You idiot." if i % 2 else "Maren."), i % 2) for i in range(60)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.toxicity(labelled, labelled).collect()}
+    assert all((scores[i] > 0.5) == (i % 2 == 1) for i in scores) and len(scores) == 60
+
+
 def test_quality_counts(docs):
     rows = {r["doc_id"]: r for r in quality.quality_report(docs).collect()}
     assert rows[20]["n_repeat_words"] == rows[20]["n_words"] == 3000 and rows[20]["base_failed"]
@@ -157,6 +165,13 @@ def test_toxicity_learns_from_whole_texts():
     assert insult > 0 > clean
 
 
+def test_toxicity_sees_through_disguises():
+    # made-up disguises of the insult that was trained on
+    disguised = ["i.d.i.o.t", "i*d*i*o*t", "i d i o t", "id*iot", "i.d.i.o.t!", "i·d·i·o·t", "i - d - i - o - t", "1d1i1o1t, i1d1i1o1t"]
+    assert min(toxic_scores([f"Kamel {word} lake." for word in disguised])) > 0
+    assert max(toxic_scores(["Kamel id. Io. T lake.", "Rensa 3.5 lake", "", None])) < 0
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], SCHEMA)
     model = tokenizer_file("word_bpe_49k.json")
