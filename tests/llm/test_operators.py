@@ -151,6 +151,29 @@ def test_personal_data():
     ]
 
 
+def test_neighbouring_numbers_are_proposed_singly():
+    # made-up addresses and numbers
+    text = "10.0.0.25 555 123 4567 and 4111 1111 1111 1111 5500 0000 0000 0004"
+    found = {text[a:b] for a, b, _ in personal_data.candidates(text, personal_data.base_spans(text))}
+    assert {"555 123 4567", "4111 1111 1111 1111", "5500 0000 0000 0004"} <= found
+    assert not any("0.25" in x for x in found)
+    assert personal_data.best_apart([(1.0, 0, 9), (2.0, 5, 12), (1.0, 12, 20), (0.5, 0, 5)]) == [(0, 5), (5, 12), (12, 20)]
+
+
+def test_neighbouring_cards_are_found(spark):
+    # made-up card numbers that pass the checksum, alone and in pairs, and others that do not
+    def card(n):
+        digits = f"4{n * 7919 % 10**14:014d}"
+        return next(digits + str(c) for c in range(10) if personal_data._passes_checksum(digits + str(c)))
+
+    starts = ["7" * (i % 7 % 6) + " pay" for i in range(600)]
+    texts = [f"{s} {card(i)} now" if i % 3 else f"{s} {card(i)} {card(i + 1)} now, lot 20{i:03d} 4711" for i, s in enumerate(starts)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in personal_data.personal_spans(rows).where("doc_id % 3 = 0").collect():
+        text = texts[r["doc_id"]]
+        assert [text[s["start"] : s["end"]] for s in r["added"]] == [word for word in text.split() if len(word) == 16]
+
+
 def toxic_scores(texts):
     """Scores by a machine trained on made-up texts; half of them end in an insult."""
     random = np.random.default_rng(3)
