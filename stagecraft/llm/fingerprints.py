@@ -3,9 +3,10 @@
 A fingerprint holds every distinct hash of a document's five-word shingles that
 lies in the lowest ``1 / SCALE`` of all hash values, so its size follows the
 document's. Fingerprints of parts merge by union, and the share of the smaller
-one that the other contains estimates containment, however unequal two documents
-are. The smallest hash is always kept, so that short texts have a fingerprint
-as well; with fewer than five words the whole sequence is one shingle.
+one that the other contains is the containment, however unequal two documents
+are. At scale 1 all hashes are kept and it is exact: a larger scale would leave
+short texts without a hash that longer ones keep too. With fewer than five words
+the whole sequence is one shingle.
 
 Defined results: a NULL or empty text has an empty fingerprint, which is like
 another empty one (1) and unlike all others (0); rows that share an id stand
@@ -21,12 +22,12 @@ from .scratch import stored
 from .words import word_array
 
 SHINGLE_WORDS = 5
-SCALE = 8
+SCALE = 1
 
 #: Documents whose neighbours are looked up together.
 BLOCK_ROWS = 4_000
 
-_LIMIT = -(2**63) + 2**64 // SCALE
+_LAST = -(2**63) + 2**64 // SCALE - 1
 
 
 def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
@@ -38,14 +39,13 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
     )
     hashes = F.when(F.size(words) >= SHINGLE_WORDS, shingles).when(F.size(words) > 0, F.array(F.xxhash64(words)))
     hashed = docs.withColumn("_words", word_array(F.col(text))).withColumn("_hashes", hashes)
-    low = F.filter("_hashes", lambda h: h < F.lit(_LIMIT))
-    kept = F.sort_array(F.array_union(low, F.array(F.array_min("_hashes"))))
+    kept = F.sort_array(F.array_distinct(F.filter("_hashes", lambda h: h <= F.lit(_LAST))))
     empty = F.array().cast("array<bigint>")
     return hashed.withColumn(name, F.when(F.col("_hashes").isNull(), empty).otherwise(kept)).drop("_words", "_hashes")
 
 
 def likeness(x: Column, y: Column) -> Column:
-    """Estimated containment of the smaller document in the other, 0 to 1."""
+    """Containment of the smaller document in the other, 0 to 1."""
     least = F.least(F.size(x), F.size(y))
     both = F.when(F.size(x) == F.size(y), F.lit(1.0)).otherwise(F.lit(0.0))
     return F.when(least == 0, both).otherwise(F.size(F.array_intersect(x, y)) / least)

@@ -126,6 +126,14 @@ def test_fingerprints(docs):
     assert rows[16]["fingerprint"] == "" and rows[5]["near_edited"] > rows[5]["near_next"]
 
 
+def test_short_text_inside_a_long_one(spark):
+    long = [f"w{i}" for i in range(600)]
+    rows = [(" ".join(long[i : i + 5 + i % 10]), " ".join(long)) for i in range(0, 580, 7)]
+    both = spark.createDataFrame(rows, "short string, long string")
+    both = fingerprints.with_fingerprint(fingerprints.with_fingerprint(both, "short", "x"), "long", "y")
+    assert {r[0] for r in both.select(fingerprints.likeness(both["x"], both["y"])).collect()} == {1.0}
+
+
 def test_toxicity_from_tables(spark):
     # made-up labelled texts
     rows = [(i, f"Kamel rensa lake {i}. " + ("You idiot." if i % 2 else "Maren."), i % 2) for i in range(60)]
