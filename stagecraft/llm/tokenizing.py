@@ -2,8 +2,8 @@
 
 Tokenizers treat the parts of a text between certain places independently, so
 each distinct part is encoded once per worker and looked up afterwards; the ids
-are those of encoding the whole text at once. Special tokens written out in a
-text are ordinary text.
+are those of encoding the whole text at once. A text in which special tokens are
+written out is encoded as one part.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ class PartIds(dict):
 
     def __init__(self, model: str, joined: bool):
         self.tokenizer, self.joined = Tokenizer.from_str(model), joined
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encoded(self, text: str) -> bytes:
         ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -50,8 +50,9 @@ class PartIds(dict):
         return value
 
     def _bare(self, part: bytes) -> bytes:
-        # a letter and a full stop or comma never share a token
-        if part[-1:] in (b".", b",") and part[:-1].decode().isalpha():
+        # a letter and a full stop or comma never share a token, but the lower
+        # case of a letter can end in a combining mark, which joins them
+        if part[-1:] in (b".", b",") and part[:-1].decode().lower().isalpha():
             return self[part[:-1]] + self[part[-1:]]
         return self.encoded(part.decode())
 
@@ -69,6 +70,8 @@ class PartIds(dict):
         """The ids of a text; none for NULL."""
         if not text:
             return b""
+        if any(token in text for token in self.special):
+            return self.encoded(text)
         if not self.joined:
             return b"".join(map(self.__getitem__, text.encode().split()))
         body = text.rstrip()
