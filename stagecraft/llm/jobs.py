@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
-from . import fingerprints, lines, minhash, mixing, packing, personal_data, quality, substrings, token_files, toxicity
+from . import fingerprints, lines, minhash, mixing, ordered_packing, packing, personal_data, quality, substrings, token_files, toxicity
 from .scratch import scratch_path
 
 
@@ -85,3 +85,8 @@ def substring_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without word sequences that repeat."""
     rows = substrings.without_repeats(_documents(spark, tables_dir))
     return rows.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def documents_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences that keep their order."""
+    return ordered_packing.packed_in_order(_documents(spark, tables_dir), tokenizer_file("byte_bpe_50k.json"), end_id=1)
