@@ -53,6 +53,8 @@ STRETCH_TOKENS, OPEN_WINDOWS = 1 << 20, 8
 #: Places where a long sentence may be cut are this many tokens apart.
 INNER_STEP = 64
 
+BEFORE_SPACE, ALWAYS = 1, 2
+
 _SCHEMA = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -88,14 +90,14 @@ def packed_in_order(docs: DataFrame, model: str, end_id: int, size: int = SEQUEN
     return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, schema)
 
 
-def sentence_ends(ids_of: PartIds) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token: whether it ends a sentence, whether it does so before white
-    space, and whether it starts with white space."""
+def sentence_ends(ids_of: PartIds) -> tuple[np.ndarray, np.ndarray]:
+    """For each token: whether it ends a sentence, ``BEFORE_SPACE`` or ``ALWAYS``,
+    and whether it starts with white space."""
     tokenizer = ids_of.tokenizer
     texts = [tokenizer.decode([i], skip_special_tokens=False) for i in range(tokenizer.get_vocab_size())]
     always = np.array([bool(re.search(r"[\n。！？]$", t)) for t in texts])
     before_space = np.array([bool(re.search(r"[.!?][\"')\]»”]*$", t)) for t in texts])
-    return always, before_space, np.array([t[:1].isspace() for t in texts])
+    return np.where(always, ALWAYS, before_space * BEFORE_SPACE), np.array([t[:1].isspace() for t in texts])
 
 
 def best_cuts(places: list[int], penalties: list[int], size: int = SEQUENCE_TOKENS) -> list[int]:
@@ -143,7 +145,7 @@ class _Packer:
 
     def __init__(self, ids_of: PartIds, end_id: int, size: int, first_sequence: int):
         self.ids_of, self.closing, self.size, self.sequence = ids_of, struct.pack("<I", end_id), size, first_sequence
-        self.always, self.before_space, self.spaced = sentence_ends(ids_of)
+        self.ending, self.spaced = sentence_ends(ids_of)
         self.waiting, self.stretch = 0, max(STRETCH_TOKENS, 4 * OPEN_WINDOWS * size)
         #: (doc_id, tokens of the document, tokens of it already packed, the other ids)
         self.docs: list[tuple[int | None, int, int, bytes]] = []
@@ -157,8 +159,11 @@ class _Packer:
 
     def _places(self, ids: np.ndarray, ends: np.ndarray, last: bool) -> tuple[np.ndarray, np.ndarray]:
         """Where windows may end, and what it costs."""
-        stop = self.always[ids[:-1]] | (self.before_space[ids[:-1]] & self.spaced[ids[1:]])
-        known = np.union1d(np.flatnonzero(stop) + 1, np.append(ends, 0))
+        ending = np.flatnonzero(self.ending[ids[:-1]])
+        ending = ending[(self.ending[ids[ending]] == ALWAYS) | self.spaced[ids[ending + 1]]]
+        kind = np.zeros(len(ids) + 1, np.int8)
+        kind[ending + 1], kind[ends], kind[0] = 1, 2, 2
+        known = np.flatnonzero(kind)
         steps = (np.diff(known) - 1) // INNER_STEP
         inner = np.repeat(known[:-1], steps)
         inner = inner + INNER_STEP * (np.arange(len(inner)) - np.repeat(np.cumsum(steps) - steps, steps) + 1)
@@ -166,10 +171,10 @@ class _Packer:
             # the rest of a task can be dealt to unpadded sequences
             tail = len(ids) - np.arange(LEAST_UNPADDED, self.size + 1, LEAST_UNPADDED)
             inner = np.append(inner, tail[tail > 0])
-        places = np.union1d(known, inner)
-        penalties = np.where(np.isin(places, known), SENTENCE_CUT, INNER_CUT)
-        penalties[np.isin(places, ends)] = 0
-        return places, penalties
+        inner = inner[kind[inner] == 0]
+        kind[inner] = 3
+        places = np.flatnonzero(kind)
+        return places, np.array([0, SENTENCE_CUT, 0, INNER_CUT])[kind[places]]
 
     def pieces(self, last: bool) -> pa.RecordBatch:
         """Packs what waits, but for the last windows if more documents follow."""

@@ -12,6 +12,7 @@ import re
 import sys
 import types
 from array import array
+from collections.abc import Iterable
 
 from tokenizers import Tokenizer
 
@@ -21,6 +22,13 @@ CACHE_PARTS = 1_000_000
 #: White space for Python that splitting rules may take for ordinary characters.
 _CONTROL = re.compile(r"[\x1c-\x1f]")
 
+#: How byte-level vocabularies write bytes that do not print: from 256 on, in order.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTES = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+
+#: Signs that never share a token with a letter before them.
+_SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+
 
 class _Unsure(Exception):
     """White space before a space: where the text may be cut is not certain."""
@@ -29,16 +37,22 @@ class _Unsure(Exception):
 class PartIds(dict):
     """Ids (little-endian unsigned 32-bit) by part, filled on first use.
 
-    joined: white space belongs to the word after it; otherwise it only
-    separates words and has no ids.
+    joined: the vocabulary is byte-level, and a space belongs to the word after
+    it; otherwise white space only separates words and has no ids.
     """
 
     def __init__(self, model: str, joined: bool):
         self.tokenizer, self.joined = Tokenizer.from_str(model), joined
-        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.tokenize = self.tokenizer.model.tokenize
+        #: Texts that hold one of these are encoded whole.
+        self.special = ["\0", *(token.content for token in self.tokenizer.get_added_tokens_decoder().values())]
 
     def encoded(self, text: str) -> bytes:
-        ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids)
+        return self._stored(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    @staticmethod
+    def _stored(ids: Iterable[int]) -> bytes:
+        ids = array("I", ids)
         if sys.byteorder == "big":
             ids.byteswap()
         return ids.tobytes()
@@ -57,9 +71,18 @@ class PartIds(dict):
         return self.encoded(part.decode())
 
     def _spaced(self, part: str) -> bytes:
-        """``part`` stood after a space, or after NUL at the start of a text."""
-        if part[-1:] in (".", ",") and part[:-1].isalpha():
-            return self[part[:-1]] + self["\0" + part[-1]]
+        """``part`` stood after a space, or after NUL if nothing or a line break was before it."""
+        word = part.rstrip(_SIGNS)
+        letters, space = (word[1:], "") if word[:1] == "\0" else (word, "Ġ")
+        if letters.isalpha():
+            if len(word) < len(part):
+                return self[word] + self["\0" + part[len(word) :]]
+            # one word for every splitting rule, so only the merges are left to do
+            printed = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTES)
+            return self._stored([token.id for token in self.tokenize(space + printed)])
+        line, _, others = part.partition("\n")
+        if line.strip("\0") and others and not (line[-1].isspace() or others[0].isspace() or part[-1].isspace() or _CONTROL.search(part)):
+            return self[line] + self["\0\n"] + self["\0" + others]
         if part[:1] == "\0":
             return self.encoded(part[1:])
         if not part or part[-1].isspace() or _CONTROL.search(part):

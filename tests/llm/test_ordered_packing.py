@@ -96,10 +96,10 @@ def test_part_wise_ids_equal_plain_encoding():
     from stagecraft.llm.tokenizing import PartIds
 
     rng = random.Random(8)
-    signs = ["İ", ".", ",", " ", "\n", "a", "B", "é", "<|endoftext|>", "1", "'s", "ß", "́", "好", "\x1c", "  "]
+    signs = ["İ", ".", ",", " ", "\n", "a", "B", "é", "<|endoftext|>", "1", "'s", "ß", "́", "好", "\x1c", "  ", "\n", "$&", "!", "'", "é\n", "A.\nB", "\0", "\u2028"]
     for name, joined in (("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)):
         model = tokenizer_file(name)
         plain, parts = Tokenizer.from_str(model), PartIds(model, joined)
-        for _ in range(5000):
-            text = "".join(rng.choices(signs, k=rng.randrange(9)))
+        for _ in range(20_000):
+            text = "".join(rng.choices(signs, k=rng.randrange(11)))
             assert np.frombuffer(parts(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
