@@ -19,6 +19,7 @@ from ..functions.text import fold_distinct, trim_lower
 from ..functions.timestamps import parse_order_time, parse_space_time, text_date
 from ..operators import components, sketches
 from ..plans import orders as order_rules
+from ..plans.history import status_spans
 from ..session import checkpoint_dir
 from ..sources import trusted
 from ..tables import read_table
@@ -126,6 +127,25 @@ def trusted_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trusted.read_current(spark, path)
 
 
+ORDER_LINE_HISTORY_SQL = f"""
+WITH {_CLEAN_CTE},
+ranked AS (SELECT *, row_number() OVER (PARTITION BY order_ref, line_no, landed_at ORDER BY rn) AS rank FROM valid),
+versions AS (
+  SELECT order_ref, line_no, status, landed_at, lag(status) OVER line AS before, row_number() OVER line AS place
+  FROM ranked WHERE rank = 1 WINDOW line AS (PARTITION BY order_ref, line_no ORDER BY landed_at)),
+spans AS (
+  SELECT order_ref, line_no, status, landed_at AS valid_from,
+         lead(landed_at) OVER (PARTITION BY order_ref, line_no ORDER BY landed_at) AS valid_to
+  FROM versions WHERE place = 1 OR status IS DISTINCT FROM before)
+SELECT *, valid_to IS NULL AS is_current FROM spans
+"""
+
+
+def order_line_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every status of every order line with its span of validity."""
+    return status_spans(order_rules.valid_versions(_orders(spark, tables_dir)))
+
+
 def current_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current trusted order lines, computed without writing."""
     return order_rules.current_lines(order_rules.valid_versions(_orders(spark, tables_dir))).drop("_version")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timestamps import parse_space_time
+from ..plans import history
 from ..plans import orders as rules
 from ..sources import trusted
 from . import sinks
@@ -73,3 +74,33 @@ def upsert_trusted(stream: DataFrame, table_path: str, checkpoint: str, trigger_
 
 def trusted_table(spark: SparkSession, table_path: str) -> DataFrame:
     return trusted.read_current(spark, table_path)
+
+
+def load_history(orders: DataFrame, path: str, load: str = "bulk") -> None:
+    """Add raw order rows to the status history at ``path`` in one batch job.
+
+    ``load`` names the folder, which a rerun replaces. Streams and other loads
+    write beside it.
+    """
+    versions = history.status_versions(rules.valid_versions(orders))
+    versions.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{sinks.BATCH_COLUMN}={load}")
+
+
+def maintain_history(stream: DataFrame, path: str, checkpoint: str, trigger_once: bool = True):
+    """Add landed rows to the status history at ``path`` as they arrive.
+
+    A replayed batch replaces its own folder. A stream that starts anew on the
+    same rows stores them again, and reading keeps one of each. Returns the
+    started query.
+    """
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(history.status_versions(rules.valid_versions(batch)), path, batch_id)
+
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if trigger_once else writer).start()
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every status of every order line with its span of validity."""
+    return history.status_spans(sinks.read_appended(spark, path))
