@@ -7,8 +7,6 @@ named like the tables, for tests.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +18,7 @@ from ..functions.timestamps import parse_order_time, parse_space_time, text_date
 from ..operators import components, sketches
 from ..plans import orders as order_rules
 from ..plans.history import status_spans
-from ..session import checkpoint_dir
+from ..session import scratch_folder
 from ..sources import trusted
 from ..tables import read_table
 from .sql import NUMBER_RE, strip, union_all
@@ -72,10 +70,6 @@ valid AS (
 CLEAN_ORDERS_SQL = f"WITH {_CLEAN_CTE} SELECT * EXCLUDE (rn) FROM valid"
 
 
-def _scratch(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
 def write_clean_orders(raw: DataFrame, trusted_path: str, quarantine_path: str, mode: str = "error") -> None:
     """Write valid typed rows to ``trusted_path`` and failing raw rows with
     their reason to ``quarantine_path``, both as Parquet.
@@ -99,7 +93,7 @@ def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     reason to a quarantine folder, both in a new run folder under the
     session's checkpoint directory, and returns the trusted rows read back.
     """
-    base = _scratch(spark, "clean-orders")
+    base = scratch_folder(spark, "clean-orders")
     write_clean_orders(_orders(spark, tables_dir), f"{base}/trusted", f"{base}/quarantine")
     return spark.read.parquet(f"{base}/trusted")
 
@@ -122,11 +116,18 @@ def trusted_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     The table lives in a new folder under the checkpoint directory; see
     :mod:`stagecraft.sources.trusted` for why reruns and replays are safe.
     """
-    path = _scratch(spark, "trusted-orders")
-    trusted.merge_versions(spark, order_rules.valid_versions(_orders(spark, tables_dir)), path)
+    path = scratch_folder(spark, "trusted-orders")
+    merge_landed_orders(_orders(spark, tables_dir), path, f"{path}-quarantine")
     return trusted.read_current(spark, path)
 
 
+def merge_landed_orders(raw: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Merge the valid rows into the trusted table; write the others, with their
+    reason, to ``quarantine_path``."""
+    order_rules.clean_orders(raw)[1].write.parquet(quarantine_path)
+    trusted.merge_versions(raw.sparkSession, order_rules.valid_versions(raw), table_path)
+
+
 ORDER_LINE_HISTORY_SQL = f"""
 WITH {_CLEAN_CTE},
 ranked AS (SELECT *, row_number() OVER (PARTITION BY order_ref, line_no, landed_at ORDER BY rn) AS rank FROM valid),

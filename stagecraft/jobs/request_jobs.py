@@ -13,6 +13,7 @@ from ..functions import documents as doc
 from ..functions.timestamps import as_utc_instant
 from ..operators import sessions
 from ..plans import requests as rules
+from ..session import scratch_folder
 from ..tables import read_table
 
 
@@ -204,16 +205,19 @@ SELECT p.request_id, reason = 'ok' AS is_valid, reason, n_stages FROM (
 
 
 def request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validity and the first broken rule of every distinct request."""
-    return rules.validation(_log(spark, tables_dir))
-
-
-def write_request_quarantine(log: DataFrame, valid_path: str, quarantine_path: str, mode: str = "error") -> None:
-    """Write passing requests to ``valid_path`` and failing ones, with their
-    reason, to ``quarantine_path`` as Parquet."""
-    valid, quarantine = rules.split_valid(log)
-    valid.write.mode(mode).parquet(valid_path)
-    quarantine.write.mode(mode).parquet(quarantine_path)
+    """Validity and the first broken rule of every distinct request, after storing
+    valid requests apart from the quarantined ones."""
+    checked = store_checked_requests(_log(spark, tables_dir), scratch_folder(spark, "checked-requests"))
+    return checked.select("request_id", "is_valid", "reason", "n_stages")
+
+
+def store_checked_requests(log: DataFrame, path: str) -> DataFrame:
+    """Write every distinct request with its verdict to ``path``, in one pass, and
+    read it back. Valid requests lie in ``is_valid=true`` for the next step, the
+    others, with their reason, in ``is_valid=false``."""
+    checked = rules.checked_requests(log)
+    checked.write.partitionBy("is_valid").parquet(path)
+    return log.sparkSession.read.schema(checked.schema).parquet(path)
 
 
 MISSING_DATASET_STAGES_SQL = f"""

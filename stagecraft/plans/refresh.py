@@ -109,3 +109,33 @@ def response_frame(spark: SparkSession, annotated: Mapping) -> DataFrame:
             )
         )
     return spark.createDataFrame(rows, RESPONSE_SCHEMA)
+
+
+OUTCOME_SCHEMA = T.StructType(
+    [
+        T.StructField("data_id", T.StringType()),
+        T.StructField("stage_index", T.IntegerType()),
+        T.StructField("type", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("columns", T.ArrayType(T.StringType())),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("n_preview", T.IntegerType()),
+        T.StructField("message", T.StringType()),
+    ]
+)
+
+
+def outcome_frame(spark: SparkSession, responses: list[Mapping]) -> DataFrame:
+    """One row per stage of several annotated requests: the columns and rows it
+    gave, how many of them its preview shows, or why it gave none."""
+    rows = []
+    for response in responses:
+        for i, stage in enumerate(response.get("stages") or []):
+            attr = stage["attribute"]
+            meta = attr["meta"]
+            ran = "shape" in meta and "data" in attr
+            shown = max((len(cells) for cells in attr["data"].values()), default=0) if ran else None
+            message = None if ran else next(iter(meta.get("report") or []), None)
+            columns, n_rows = (list(meta["schema"]), meta["shape"]["rows"]) if ran else (None, None)
+            rows.append((response.get("data_id"), i, attr.get("type"), attr.get("status"), columns, n_rows, shown, message))
+    return spark.createDataFrame(rows, OUTCOME_SCHEMA)

@@ -89,9 +89,9 @@ def _is_filter(s: Column) -> Column:
     return F.coalesce(_stage_type(s) == "row_filter", F.lit(False))
 
 
-def validation(log: DataFrame) -> DataFrame:
-    """``(request_id, is_valid, reason, n_stages)`` for every distinct
-    request, ``reason`` being the first rule the body breaks or ``ok``."""
+def checked_requests(log: DataFrame) -> DataFrame:
+    """Every distinct request with ``is_valid``, ``reason`` (the first rule that the
+    body breaks, or ``ok``) and ``n_stages``."""
     reqs = parsed(distinct_requests(log))
     stages = F.col("stages")
     unknown = F.exists(stages, lambda s: ~F.coalesce(_stage_type(s).isin(*doc.STAGE_TYPES), F.lit(False)))
@@ -110,17 +110,22 @@ def validation(log: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return reqs.select(
-        "request_id",
+        *log.columns,
         (reason == "ok").alias("is_valid"),
         reason.alias("reason"),
         F.when(stages.isNotNull(), F.size(stages)).cast("int").alias("n_stages"),
     )
 
 
+def validation(log: DataFrame) -> DataFrame:
+    """``(request_id, is_valid, reason, n_stages)`` for every distinct request."""
+    return checked_requests(log).select("request_id", "is_valid", "reason", "n_stages")
+
+
 def split_valid(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(valid, quarantine)``: the distinct log rows that pass, and those
     that fail with their reason."""
-    checked = distinct_requests(log).join(validation(log), "request_id")
+    checked = checked_requests(log)
     valid = checked.where(F.col("is_valid")).drop("is_valid", "reason", "n_stages")
     quarantine = checked.where(~F.col("is_valid")).drop("is_valid", "n_stages")
     return valid, quarantine

@@ -9,6 +9,7 @@ when the caller has not named one.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -50,3 +51,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise RuntimeError("no checkpoint folder is configured (spark.checkpoint.dir)")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="stagecraft-ckpt-"))
     return sc.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """A new folder name below the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

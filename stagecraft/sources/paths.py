@@ -44,6 +44,13 @@ def zone_paths(root: str, data_id: str) -> tuple[str | None, str | None]:
     return landing, root.rstrip("/") + "/" + "/".join(trusted_rest) + "/"
 
 
+def trusted_location(root: str, data_id: str) -> str | None:
+    """Where the mounted-zone layout keeps promoted data: the trusted path of a
+    landing id, or the own path of an id that names the trusted zone."""
+    own, trusted = zone_paths(root, data_id)
+    return trusted or (own if "trusted" in _segments(data_id)[1:] else None)
+
+
 def zone_path_columns(data_id: Column, root: str) -> tuple[Column, Column, Column]:
     """``(valid, landing_path, trusted_path)`` as Spark expressions, the
     same rules as :func:`zone_paths` applied to a column of ids."""

@@ -8,13 +8,14 @@ ahead of the job.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions import documents as doc
 from .lines import numbered_lines
-from .paths import tenant_location
+from .paths import tenant_location, trusted_location
 
 CORRUPT = "_corrupt_record"
 
@@ -23,6 +24,10 @@ class UnsupportedPath(ValueError):
     """No reader handles this path's suffix."""
 
 
+class DatasetNotFound(LookupError):
+    """Nothing is stored under this dataset id."""
+
+
 def _csv_reader(spark: SparkSession):
     """Header on; RFC 4180 quoting, where a doubled quote inside a quoted
     field stands for one quote."""
@@ -83,6 +88,13 @@ def scan_json(spark: SparkSession, paths: str | list[str], schema: T.StructType)
     return parsed.select(obj.alias("_obj")).select("_obj.*")
 
 
+def load_json(spark: SparkSession, root: str, schema: T.StructType, quarantine_path: str) -> DataFrame:
+    """:func:`scan_json` of everything below ``root``, after writing the lines it
+    leaves out to ``quarantine_path`` with their file and line number."""
+    json_quarantine(spark, root).write.parquet(quarantine_path)
+    return scan_json(spark, root, schema)
+
+
 def json_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """``(location, line_no, line)`` of every non-blank line of the ``.json``
     files below ``root`` that is not one complete JSON object."""
@@ -129,8 +141,51 @@ def dataset_files(root: str, data_id: str, suffix: str) -> str:
     return tenant_location(root, data_id) + "/*" + suffix
 
 
-def scan_dataset(spark: SparkSession, root: str, data_id: str, drop_malformed: bool = False) -> DataFrame:
-    """The CSV files of dataset ``data_id`` stored under ``root``, read as
-    one table; raises when the dataset has no files."""
-    files = dataset_files(root, data_id, ".csv")
-    return scan_csv_drop_malformed(spark, files) if drop_malformed else scan_csv(spark, files)
+def scan_dataset(
+    spark: SparkSession,
+    root: str,
+    data_id: str,
+    zone: str = "landing",
+    fmt: str = "csv",
+    drop_malformed: bool = False,
+    json_schema: T.StructType | None = None,
+) -> DataFrame:
+    """Dataset ``data_id`` stored under ``root``, as one table.
+
+    ``zone="landing"`` reads the files that tenants landed (tenant-folder
+    layout) and end in ``.`` and ``fmt``: ``csv``, ``json`` or ``parquet``.
+    ``zone="trusted"`` reads what was promoted, always Parquet. Raises
+    :class:`DatasetNotFound` when nothing is there; any other failure to read
+    keeps its own error.
+    """
+    if zone not in ("landing", "trusted"):
+        raise ValueError(f"unknown zone {zone!r}")
+    try:
+        if zone == "trusted":
+            location = trusted_location(root, data_id)
+            if location is None:
+                raise DatasetNotFound(f"{data_id!r} has no place in the trusted zone")
+            return scan_parquet(spark, location)
+        files = dataset_files(root, data_id, "." + fmt)
+        if fmt == "csv":
+            return scan_csv_drop_malformed(spark, files) if drop_malformed else scan_csv(spark, files)
+        if fmt == "json":
+            if json_schema is None:
+                raise UnsupportedPath(f"{data_id}: a JSON read needs a declared schema")
+            return scan_json(spark, files, json_schema)
+        if fmt == "parquet":
+            return scan_parquet(spark, files)
+    except AnalysisException as error:
+        # a folder without Parquet files has no schema to infer
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        raise DatasetNotFound(f"no data for {data_id!r} in the {zone} zone") from error
+    raise UnsupportedPath(f"{data_id}: no reader for format {fmt!r}")
+
+
+def find_dataset(spark: SparkSession, root: str, data_id: str, **options) -> DataFrame | None:
+    """:func:`scan_dataset`, or ``None`` when nothing is there."""
+    try:
+        return scan_dataset(spark, root, data_id, **options)
+    except DatasetNotFound:
+        return None
