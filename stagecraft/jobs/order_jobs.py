@@ -8,8 +8,7 @@ named like the tables, for tests.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.numbers import DIGITS_PATTERN, INTEGER_PATTERN, NUMBER_PATTERN, STRICT_INTEGER_PATTERN, STRICT_NUMBER_PATTERN
@@ -196,6 +195,64 @@ def _utc_date(ts):
     return F.to_date(F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz")))
 
 
+LANDING_RECONCILIATION_SQL = f"""
+WITH {_CLEAN_CTE},
+landed AS (SELECT source_file, count(*) AS n_rows FROM landed_orders GROUP BY 1),
+apart AS (SELECT source_file, count(*) AS n_distinct, count(reason) AS n_rejected FROM checked GROUP BY 1),
+kept AS (SELECT source_file, count(*) AS n_current FROM valid WHERE rn = 1 GROUP BY 1)
+SELECT source_file, n_rows, n_rows - n_distinct AS n_repeats, n_rejected,
+       n_distinct - n_rejected - coalesce(n_current, 0) AS n_superseded, coalesce(n_current, 0) AS n_current
+FROM landed JOIN apart USING (source_file) LEFT JOIN kept USING (source_file)
+"""
+
+
+def landing_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every landed row, counted per file: an exact repeat, rejected,
+    superseded by another version of its line, or current in the trusted table.
+
+    The winning version of a line names its own file, so the merge needs no
+    join back to the rows."""
+    orders = _orders(spark, tables_dir)
+    distinct = orders.groupBy(*RAW).agg(F.count(F.lit(1)).alias("copies")).withColumn("reason", order_rules.failure_reason())
+    per_file = distinct.groupBy("source_file").agg(
+        F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"), F.count("reason").alias("n_rejected")
+    )
+    winners = order_rules.valid_versions(orders).groupBy(*order_rules.KEY).agg(F.max("_version").alias("version"))
+    kept = winners.groupBy(F.col("version.raw_source_file").alias("source_file")).agg(F.count(F.lit(1)).alias("n"))
+    n_current = F.coalesce("n", F.lit(0))
+    return per_file.join(kept, "source_file", "left").select(
+        "source_file",
+        "n_rows",
+        (F.col("n_rows") - F.col("n_distinct")).alias("n_repeats"),
+        "n_rejected",
+        (F.col("n_distinct") - F.col("n_rejected") - n_current).alias("n_superseded"),
+        n_current.alias("n_current"),
+    )
+
+
+BUYER_RETENTION_SQL = f"""
+WITH {_CLEAN_CTE},
+active AS (SELECT DISTINCT email, CAST(date_trunc('month', ordered_at) AS DATE) AS month FROM valid WHERE rn = 1 AND email <> ''),
+cohorts AS (SELECT *, min(month) OVER (PARTITION BY email) AS cohort_month FROM active),
+counts AS (
+  SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later, count(*) AS n_buyers
+  FROM cohorts GROUP BY 1, 2)
+SELECT *, max(CASE WHEN months_later = 0 THEN n_buyers END) OVER (PARTITION BY cohort_month) AS cohort_size FROM counts
+"""
+
+
+def buyer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Buyers by the month of their first order, and how many of them order in
+    each later month. Order lines are reduced to a buyer's months first."""
+    lines = current_order_lines(spark, tables_dir).where(F.col("email") != "")
+    active = lines.select("email", F.trunc(_utc_date(F.col("ordered_at")), "month").alias("month")).distinct()
+    cohorts = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("email")))
+    later = F.months_between("month", "cohort_month").cast("int").alias("months_later")
+    counts = cohorts.groupBy("cohort_month", later).agg(F.count(F.lit(1)).alias("n_buyers"))
+    first = F.max(F.when(F.col("months_later") == 0, F.col("n_buyers"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", first)
+
+
 # --- text folding and token counts ------------------------------------------
 
 CITY_SPELLINGS_SQL = f"""

@@ -52,6 +52,40 @@ def hourly_device_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules.hourly_stats(latest_readings(spark, tables_dir))
 
 
+DAILY_SERIES_SQL = f"""
+WITH {_LATEST_CTE},
+r AS (SELECT device_ref, CAST(read_at AS DATE) AS day, read_at, reading_id, CASE WHEN NOT isnan(value) THEN value END AS v FROM latest),
+days AS (SELECT device_ref, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM r GROUP BY 1),
+counts AS (SELECT device_ref, day, count(*) AS n FROM r GROUP BY 1, 2),
+closings AS (
+  SELECT device_ref, day, v FROM r WHERE v IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY device_ref, day ORDER BY read_at DESC, reading_id DESC) = 1)
+SELECT days.device_ref, days.day, coalesce(n, 0) AS n_readings, v AS close_value, coalesce(c.day < days.day, false) AS is_carried
+FROM days LEFT JOIN counts USING (device_ref, day)
+ASOF LEFT JOIN closings c ON days.device_ref = c.device_ref AND days.day >= c.day
+"""
+
+
+def daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each meter's closing value for every day, carried over days without one."""
+    return rules.daily_series(latest_readings(spark, tables_dir))
+
+
+LATE_ARRIVALS_SQL = """
+WITH times AS (
+  SELECT ingested_at, max(max(read_at)) OVER (ORDER BY ingested_at ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+  FROM landed_readings GROUP BY 1)
+SELECT device_ref, date_trunc('hour', read_at) AS hour, count(*) AS n_arrived,
+       count_if(coalesce(date_trunc('hour', read_at) + INTERVAL 2 HOUR <= newest, false)) AS n_dropped
+FROM landed_readings JOIN times USING (ingested_at) GROUP BY 1, 2
+"""
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter and hour, the readings that a one-hour bound on lateness drops."""
+    return rules.late_counts(rules.arrivals(_readings(spark, tables_dir)))
+
+
 BUSIEST_DEVICES_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY n DESC, device_ref) AS INTEGER) AS rank, device_ref, n AS n_readings
 FROM (SELECT device_ref, count(DISTINCT reading_id) AS n FROM landed_readings GROUP BY 1)

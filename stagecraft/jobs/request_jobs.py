@@ -220,6 +220,11 @@ def store_checked_requests(log: DataFrame, path: str) -> DataFrame:
     return log.sparkSession.read.schema(checked.schema).parquet(path)
 
 
+def shared_stage_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opening stages whose result several requests could share."""
+    return rules.shared_prefixes(_log(spark, tables_dir))
+
+
 MISSING_DATASET_STAGES_SQL = f"""
 WITH {_STAGES_CTE}
 SELECT request_id, CAST(stage_index AS INTEGER) AS stage_index, json_extract_string(s, '$.attribute.type') AS type,

@@ -131,6 +131,40 @@ def split_valid(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
+def shared_prefixes(log: DataFrame) -> DataFrame:
+    """Opening stages that several valid requests on one dataset have in common, one
+    row ``(first_request_id, n_steps, data_id, last_type, n_requests)`` per prefix.
+
+    Only pending stages are steps, since settled ones are skipped. A step is its
+    type and parameters; VARIANT keeps the keys of objects sorted, so their order
+    in the request does not matter, while that of lists does. Each prefix is known by a
+    hash that continues the hash of the one before, so requests are compared by
+    one combinable aggregation.
+    """
+    body = F.col("doc")
+    data_id = F.when(doc.is_string(doc.get(body, "$.data_id", "variant")), doc.get(body, "$.data_id", "string"))
+    reqs = parsed(checked_requests(log).where("is_valid").drop("is_valid", "reason", "n_stages"))
+    reqs = reqs.withColumn("dataset", data_id).where("dataset is not null")
+    pending = F.filter("stages", lambda s: _stage_status(s) == "update")
+
+    def step(s: Column) -> Column:
+        params = F.coalesce(F.to_json(doc.get(s, "$.attribute.params", "variant")), F.lit(""))
+        return F.struct(_stage_type(s).alias("type"), F.concat_ws("\n", _stage_type(s), params).alias("text"))
+
+    def longer(prefixes: Column, s: Column) -> Column:
+        before = F.coalesce(F.get(prefixes, F.size(prefixes) - 1).getField("hash"), F.lit(""))
+        return F.concat(prefixes, F.array(F.struct(s.getField("type").alias("type"), F.sha2(F.concat(before, s.getField("text")), 256).alias("hash"))))
+
+    none = F.array().cast("array<struct<type:string,hash:string>>")
+    prefixes = F.aggregate(F.transform(pending, step), none, longer)
+    rows = reqs.select("request_id", "dataset", F.posexplode(prefixes).alias("at", "prefix"))
+    shared = rows.groupBy(F.col("dataset").alias("data_id"), "at", "prefix.hash").agg(
+        F.min("request_id").alias("first_request_id"), F.min("prefix.type").alias("last_type"), F.count(F.lit(1)).alias("n_requests")
+    )
+    n_steps = (F.col("at") + 1).alias("n_steps")
+    return shared.where("n_requests > 1").select("first_request_id", n_steps, "data_id", "last_type", "n_requests")
+
+
 def missing_dataset_stages(log: DataFrame, datasets: DataFrame) -> DataFrame:
     """Pending stages of requests whose ``data_id`` names no catalogued
     dataset, settled with the no-data report."""

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.timestamps import as_utc_instant
+from ..plans import readings as rules
 from ..plans.readings import hour_of, present_value
 from . import sinks
 
@@ -204,3 +205,20 @@ def closed_window_stats(stream: DataFrame, path: str, checkpoint: str, lateness:
         "checkpointLocation", checkpoint
     )
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
+
+
+def record_arrivals(stream: DataFrame, path: str, checkpoint: str, trigger_once: bool = True):
+    """Store when readings of each meter's hour arrived, batch by batch. Nothing is
+    dropped here, so :func:`late_arrivals` can judge every reading by all that
+    arrived before it, whatever the batches."""
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(rules.arrivals(batch), path, batch_id)
+
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if trigger_once else writer).start()
+
+
+def late_arrivals(spark: SparkSession, path: str, lateness: str = "1 hour") -> DataFrame:
+    """Per meter and hour, the stored readings that a bound on lateness drops."""
+    return rules.late_counts(sinks.read_appended(spark, path), lateness)
