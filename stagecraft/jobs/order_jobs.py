@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.numbers import DIGITS_PATTERN, INTEGER_PATTERN, NUMBER_PATTERN, STRICT_INTEGER_PATTERN, STRICT_NUMBER_PATTERN
 from ..functions.text import fold_distinct, trim_lower
 from ..functions.timestamps import parse_order_time, parse_space_time, text_date
-from ..operators import components, sketches
+from ..operators import components, sketches, split
 from ..plans import orders as order_rules
 from ..plans.history import status_spans
 from ..session import scratch_folder
@@ -482,6 +482,22 @@ def column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fails.orderBy("position").select("column_name", F.col("n_values").cast("bigint"), kind.alias("inferred_type"))
 
 
+NOTE_WORDS_SQL = """
+WITH notes AS (SELECT string_split(note, ' ') AS words FROM landed_orders WHERE note IS NOT NULL),
+tokens AS (SELECT unnest(words) AS word, unnest(range(len(words))) AS place FROM notes)
+SELECT CAST(place AS INTEGER) AS position, 'note_' || place AS column_name, count(*) AS n_filled, count(DISTINCT word) AS n_distinct
+FROM tokens GROUP BY place
+"""
+
+
+def note_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split the notes into one column per word, store that table, and report how
+    full each of its columns is."""
+    orders = _orders(spark, tables_dir)
+    split.split_column(orders, "note", " ").write.parquet(scratch_folder(spark, "note-words"))
+    return split.split_report(orders, "note", " ")
+
+
 TAG_WIDTH_BY_FILE_SQL = """
 SELECT source_file, CAST(coalesce(max(len(string_split(tags, '-'))), 0) AS INTEGER) AS width, count(*) AS n_rows,
        coalesce(count_if(len(string_split(tags, '-')) > 20), 0) AS n_over_20

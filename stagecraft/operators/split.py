@@ -48,3 +48,16 @@ def split_column(
     out = [new.pop(c).alias(c) if c in new else col(c) for c in df.columns]
     out += [e.alias(name) for name, e in new.items()]
     return df.select(*out)
+
+
+def split_report(df: DataFrame, column: str, pattern: str) -> DataFrame:
+    """``(position, column_name, n_filled, n_distinct)`` for each column that
+    :func:`split_column` adds.
+
+    Counts the tokens there are instead of the cells of the wide table, most of
+    which are NULL, so the work does not grow with the longest value.
+    """
+    tokens = df.select(F.posexplode(F.split(col(column), pattern, -1)).alias("position", "token"))
+    values = tokens.groupBy("position", "token").agg(F.count(F.lit(1)).alias("n"))
+    report = values.groupBy("position").agg(F.sum("n").alias("n_filled"), F.count(F.lit(1)).alias("n_distinct"))
+    return report.select("position", F.concat(F.lit(f"{column}_"), "position").alias("column_name"), "n_filled", "n_distinct")
