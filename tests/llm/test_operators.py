@@ -29,7 +29,9 @@ def docs(spark):
     passage = "\n".join(texts[1].split("\n")[2:7])
     texts += [texts[0], " ".join(near), texts[2] + "\n" + passage, passage + "\nend.", None, "", " \n\t", "one", "x " * 3000]
     rows = [(i, t, "en" if i % 2 else None, None if i % 5 == 0 else f"s{i % 3}", "x") for i, t in enumerate(texts)]
-    return spark.createDataFrame([*rows, rows[3], (None, "no id here", None, None, None)], SCHEMA).coalesce(3).cache()
+    table = spark.createDataFrame([*rows, rows[3], (None, "no id here", None, None, None)], SCHEMA).coalesce(3).cache()
+    yield table
+    table.unpersist(blocking=True)
 
 
 def words(text):
