@@ -35,6 +35,13 @@ def latest_versions(readings: DataFrame) -> DataFrame:
     )
 
 
+def latest_values(readings: DataFrame) -> DataFrame:
+    """:func:`latest_versions` of the columns that statistics need. Results for
+    parts of the readings can be put together and reduced again."""
+    best = F.max(F.struct("ingested_at", "value", "device_ref", "read_at")).alias("best")
+    return readings.groupBy("reading_id").agg(best).select("reading_id", "best.*")
+
+
 def present_value(value: Column) -> Column:
     """The value when present: NULL and NaN are missing, Infinity counts."""
     return F.when(~F.isnan(value), value)

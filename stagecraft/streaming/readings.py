@@ -1,177 +1,42 @@
 """Streaming hourly statistics over meter readings.
 
-``window_stats`` keeps, for every (meter, hour) window, the latest version
-of each reading in that window as streaming state
-(``applyInPandasWithState``). A window's state is spread over ``spread``
-parts by a hash of ``reading_id``, so every version of one reading meets in
-one part while a window holding a large share of all readings is still
-split over many tasks. A correction replaces the earlier value, a
-redelivery changes nothing, and each changed part emits its partial
-statistics (counts, sum, minimum, maximum) again; :func:`read_window_stats`
-combines the latest partials of each window. State is released once the
-watermark on ``read_at`` has passed the window's end by the lateness bound,
-so memory is bounded by the windows of that horizon.
+``window_stats`` stores the latest version of every reading as it arrives, one
+folder per batch, and :func:`read_window_stats` takes the newest version of each
+reading over all folders before it computes the hours. So a correction replaces
+the earlier value, also when it belongs to another meter or hour, a redelivery
+changes nothing, and no reading is too late. No state is kept between batches.
 
 ``closed_window_stats`` is the built-in alternative with a short lateness
 bound: readings arriving after their window closed are dropped by the
-watermark.
+watermark. ``record_arrivals`` tells how many that would be.
 """
 
 from __future__ import annotations
 
-import math
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.timestamps import as_utc_instant
 from ..plans import readings as rules
 from ..plans.readings import hour_of, present_value
 from . import sinks
 
-PART_SCHEMA = T.StructType(
-    [
-        T.StructField("device_ref", T.StringType()),
-        T.StructField("hour", T.TimestampNTZType()),
-        T.StructField("part", T.IntegerType()),
-        T.StructField("n_readings", T.LongType()),
-        T.StructField("n_values", T.LongType()),
-        T.StructField("sum_value", T.DoubleType()),
-        T.StructField("min_value", T.DoubleType()),
-        T.StructField("max_value", T.DoubleType()),
-    ]
-)
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("ids", T.ArrayType(T.LongType())),
-        T.StructField("ingested", T.ArrayType(T.LongType())),
-        T.StructField("values", T.ArrayType(T.DoubleType())),
-    ]
-)
-
-HOUR_MICROS = 3_600_000_000
-
-
-def _value_rank(v) -> tuple:
-    """Order of competing values: NULL lowest, then numbers, NaN highest."""
-    if v is None:
-        return (0, 0.0)
-    if math.isnan(v):
-        return (2, 0.0)
-    return (1, v)
-
-
-def _partial(device, hour, part, values) -> dict:
-    present = [v for v in values if v is not None and not math.isnan(v)]
-    if present:
-        total, lo, hi = sum(present), min(present), max(present)
-    else:
-        total = lo = hi = None
-    return {
-        "device_ref": device,
-        "hour": hour,
-        "part": part,
-        "n_readings": len(values),
-        "n_values": len(present),
-        "sum_value": total,
-        "min_value": lo,
-        "max_value": hi,
-    }
-
-
-def _merged(batches, state) -> dict:
-    """reading_id -> (ingested, value) of the latest version, from the stored
-    state and this batch's rows."""
-    latest: dict = {}
-    if state.exists:
-        ids, ingested, values = state.get
-        for i, t, v in zip(ids, ingested, values):
-            latest[i] = (t, v)
-    for pdf in batches:
-        # Arrow hands NULL doubles to pandas as NaN; the flag tells them apart.
-        for i, t, v, missing in zip(pdf["reading_id"], pdf["ingested_us"], pdf["value"], pdf["value_is_null"]):
-            v = None if missing else float(v)
-            i, t = int(i), int(t)
-            old = latest.get(i)
-            if old is None or (t, _value_rank(v)) > (old[0], _value_rank(old[1])):
-                latest[i] = (t, v)
-    ids = list(latest)
-    state.update((ids, [latest[i][0] for i in ids], [latest[i][1] for i in ids]))
-    return latest
-
-
-def _update_window(key, batches, state):
-    device, hour, part = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    latest = _merged(batches, state)
-    window_end_ms = pd.Timestamp(hour).value // 1_000_000 + HOUR_MICROS // 1000
-    state.setTimeoutTimestamp(max(window_end_ms, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame([_partial(device, hour, int(part), [v for _, v in latest.values()])])
-
-
-def _update_window_kept(key, batches, state):
-    # Without a lateness bound no timeout is set and state is never released.
-    device, hour, part = key
-    latest = _merged(batches, state)
-    yield pd.DataFrame([_partial(device, hour, int(part), [v for _, v in latest.values()])])
-
-
-def window_stats(
-    stream: DataFrame,
-    path: str,
-    checkpoint: str,
-    lateness: str | None = "40 days",
-    trigger_once: bool = True,
-    spread: int = 16,
-):
+
+def window_stats(stream: DataFrame, path: str, checkpoint: str, trigger_once: bool = True):
     """Hourly per-meter statistics over the latest version of every reading,
-    maintained as readings (and corrections) arrive up to ``lateness``
-    after ``read_at``. ``lateness=None`` counts readings however late they
-    arrive, keeping every window's state for good. Updated window parts are
-    written every batch; read the current statistics with
-    :func:`read_window_stats`."""
-    rows = stream.select(
-        "device_ref",
-        hour_of(F.col("read_at")).alias("hour"),
-        F.pmod(F.xxhash64("reading_id"), F.lit(spread)).cast("int").alias("part"),
-        as_utc_instant(F.col("read_at")).alias("event_time"),
-        "reading_id",
-        F.unix_micros(as_utc_instant(F.col("ingested_at"))).alias("ingested_us"),
-        "value",
-        F.col("value").isNull().alias("value_is_null"),
-    )
-    if lateness is None:
-        grouped = rows.groupBy("device_ref", "hour", "part")
-        update, timeout = _update_window_kept, GroupStateTimeout.NoTimeout
-    else:
-        grouped = rows.withWatermark("event_time", lateness).groupBy("device_ref", "hour", "part")
-        update, timeout = _update_window, GroupStateTimeout.EventTimeTimeout
-    stats = grouped.applyInPandasWithState(update, PART_SCHEMA, STATE_SCHEMA, "update", timeout)
-    writer = stats.writeStream.outputMode("update").foreachBatch(lambda df, i: sinks.write_batch(df, path, i)).option(
-        "checkpointLocation", checkpoint
-    )
+    maintained as readings and corrections arrive; read them with
+    :func:`read_window_stats`. Returns the started query."""
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(rules.latest_values(batch), path, batch_id)
+
+    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if trigger_once else writer).start()
 
 
 def read_window_stats(spark: SparkSession, path: str) -> DataFrame:
-    """The current statistics of every window written by
-    :func:`window_stats`: the latest partial of each part, combined per
-    (meter, hour)."""
-    parts = sinks.latest_per_key(spark, path, ["device_ref", "hour", "part"])
-    n_values = F.sum("n_values").cast("bigint")
-    return parts.groupBy("device_ref", "hour").agg(
-        F.sum("n_readings").cast("bigint").alias("n_readings"),
-        n_values.alias("n_values"),
-        F.when(n_values > 0, F.sum("sum_value") / n_values).alias("mean_value"),
-        F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"),
-    )
+    """The current statistics of every meter and hour."""
+    return rules.hourly_stats(rules.latest_values(sinks.read_appended(spark, path)))
 
 
 def closed_window_stats(stream: DataFrame, path: str, checkpoint: str, lateness: str = "1 hour", trigger_once: bool = True):

@@ -60,7 +60,7 @@ def test_corrections_replace_values_in_their_window(spark, scratch):
     assert (r["hour"], r["n_readings"], r["n_values"], r["mean_value"], r["max_value"]) == (_t(10), 3, 2, 4.0, 5.0)
 
 
-def test_a_busy_window_is_split_over_parts_and_combined(spark, scratch):
+def test_corrections_in_a_busy_window(spark, scratch):
     # Made-up readings: one meter-hour with many readings, some corrected in
     # the second batch, one NULL and one NaN value.
     first = [(i, "d", _t(10, i % 60), _t(10, 59), float(i)) for i in range(200)]
@@ -68,7 +68,6 @@ def test_a_busy_window_is_split_over_parts_and_combined(spark, scratch):
     second = [(i, "d", _t(10, i % 60), _t(11, 30), float(i) + 1000) for i in range(0, 200, 7)]
     second += [(3, "d", _t(10, 3), _t(10, 59), 3.0), (9, "e", _t(10, 9), _t(10, 9), 2.5)]
     out = _feed(spark, scratch, READING_SCHEMA, [first, second], reading_streams.window_stats)
-    assert spark.read.parquet(out).select("part").distinct().count() > 1
     latest = {i: float(i) for i in range(200)}
     latest.update({i: float(i) + 1000 for i in range(0, 200, 7)})
     values = list(latest.values())
@@ -79,7 +78,18 @@ def test_a_busy_window_is_split_over_parts_and_combined(spark, scratch):
     assert (rows["e"]["n_readings"], rows["e"]["mean_value"]) == (1, 2.5)
 
 
-def test_readings_months_late_count_without_a_lateness_bound(spark, scratch):
+def test_a_corrected_hour_leaves_the_former_one(spark, scratch):
+    batches = [
+        [(1, "d", _t(10, 5), _t(10, 6), 1.0), (2, "d", _t(12), _t(12), 3.0)],
+        [(1, "e", _t(11, 5), _t(12, 0), 5.0)],
+        [(1, "d", _t(10, 5), _t(10, 6), 1.0)],
+    ]
+    out = _feed(spark, scratch, READING_SCHEMA, batches, reading_streams.window_stats)
+    rows = {(r["device_ref"], r["hour"]): r["mean_value"] for r in reading_streams.read_window_stats(spark, out).collect()}
+    assert rows == {("e", _t(11)): 5.0, ("d", _t(12)): 3.0}
+
+
+def test_readings_months_late_count(spark, scratch):
     later = dt.datetime(2026, 6, 1, 10, 5)
     batches = [
         [(1, "d", later, later, 1.0)],
@@ -87,10 +97,7 @@ def test_readings_months_late_count_without_a_lateness_bound(spark, scratch):
         [(2, "d", _t(10, 5), later + dt.timedelta(hours=1), 8.0)],
     ]
 
-    def unbounded(stream, out, ckpt):
-        return reading_streams.window_stats(stream, out, ckpt, lateness=None)
-
-    out = _feed(spark, scratch, READING_SCHEMA, batches, unbounded)
+    out = _feed(spark, scratch, READING_SCHEMA, batches, reading_streams.window_stats)
     rows = {r["hour"]: (r["n_readings"], r["mean_value"]) for r in reading_streams.read_window_stats(spark, out).collect()}
     assert rows == {dt.datetime(2026, 6, 1, 10): (1, 1.0), _t(10): (2, 7.0)}
 
