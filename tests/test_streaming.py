@@ -66,7 +66,7 @@ def test_corrections_in_a_busy_window(spark, scratch):
     first = [(i, "d", _t(10, i % 60), _t(10, 59), float(i)) for i in range(200)]
     first += [(500, "d", _t(10, 1), _t(10, 59), None), (501, "d", _t(10, 2), _t(10, 59), float("nan"))]
     second = [(i, "d", _t(10, i % 60), _t(11, 30), float(i) + 1000) for i in range(0, 200, 7)]
-    second += [(3, "d", _t(10, 3), _t(10, 59), 3.0), (9, "e", _t(10, 9), _t(10, 9), 2.5)]
+    second += [(3, "d", _t(10, 3), _t(10, 59), 3.0), (900, "e", _t(10, 9), _t(10, 9), 2.5)]
     out = _feed(spark, scratch, READING_SCHEMA, [first, second], reading_streams.window_stats)
     latest = {i: float(i) for i in range(200)}
     latest.update({i: float(i) + 1000 for i in range(0, 200, 7)})
