@@ -130,10 +130,14 @@ def test_fingerprints(docs):
 
 def test_short_text_inside_a_long_one(spark):
     long = [f"w{i}" for i in range(600)]
-    rows = [(" ".join(long[i : i + 5 + i % 10]), " ".join(long)) for i in range(0, 580, 7)]
-    both = spark.createDataFrame(rows, "short string, long string")
+    rows = [(n, " ".join(long[i : i + 4 + n]), " ".join(long)) for n in range(1, 21) for i in range(0, 570, 7)]
+    both = spark.createDataFrame(rows, "n int, short string, long string")
     both = fingerprints.with_fingerprint(fingerprints.with_fingerprint(both, "short", "x"), "long", "y")
-    assert {r[0] for r in both.select(fingerprints.likeness(both["x"], both["y"])).collect()} == {1.0}
+    got = both.select("n", (both["x"][0] < 0).alias("sampled"), fingerprints.likeness(both["x"], both["y"]).alias("likeness")).collect()
+    # found exactly where one of the n shingles is in the kept half of all hashes
+    assert all(r["likeness"] == float(r["sampled"]) for r in got)
+    missed = Counter(r["n"] for r in got if not r["likeness"])
+    assert all(missed[n] / 82 < 2.0**-n + 0.15 for n in range(1, 21)) and not any(missed[n] for n in range(12, 21))
 
 
 def test_toxicity_from_tables(spark):
