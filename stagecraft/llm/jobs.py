@@ -54,7 +54,7 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _documents(spark, tables_dir)
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(5)) == 0
     labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "toxic")
-    scores = toxicity.toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    scores = toxicity.toxicity(docs, labels)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

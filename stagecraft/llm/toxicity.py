@@ -30,6 +30,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -237,18 +238,27 @@ def train(texts: list[str], toxic: np.ndarray, share: float) -> tuple[np.ndarray
     return weights, slope / scale, offset
 
 
-def toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
-    """``(doc_id, score)`` for all ``docs``; labelled: ``(text, toxic)``."""
-    chosen = labelled.where("text is not null and toxic is not null")
-    rows = chosen.select("text", (F.col("toxic") > 0).alias("toxic"), F.xxhash64("text").alias("h"))
-    hashes = stored(rows.select("toxic", "h"), "label-hashes")
+def _training_sample(docs: DataFrame, labels: DataFrame) -> tuple[list, dict[bool, int]]:
+    """At most ``TRAINING_DOCUMENTS`` texts of each class, and how many there are.
+
+    Documents are chosen by the hashes of their texts; only the chosen texts travel.
+    """
+    known = labels.where("toxic is not null").select("doc_id", (F.col("toxic") > 0).alias("toxic"))
+    hashed = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("h"))
+    hashes = stored(hashed.join(known, "doc_id"), "label-hashes")
     sizes = {r["toxic"]: r["count"] for r in hashes.groupBy("toxic").count().collect()}
-    sample = []
-    for kind in sizes:
-        # the last hash of the sample is found first, so that few texts travel
-        last = hashes.where(F.col("toxic") == kind).orderBy("h").limit(TRAINING_DOCUMENTS).agg(F.max("h")).first()[0]
-        taken = rows.where((F.col("toxic") == kind) & (F.xxhash64("text") <= last))
-        sample += taken.orderBy("h").limit(TRAINING_DOCUMENTS).collect()
+    chosen = [hashes.where(F.col("toxic") == kind).orderBy("h", "doc_id").limit(TRAINING_DOCUMENTS) for kind in sizes]
+    if not chosen:
+        return [], sizes
+    ids = stored(reduce(DataFrame.union, chosen).dropDuplicates(["doc_id", "h"]), "training-ids")
+    texts = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id").where(F.xxhash64("text") == F.col("h"))
+    return texts.dropDuplicates(["doc_id", "h"]).select("text", "toxic").orderBy("toxic", "h", "doc_id").collect(), sizes
+
+
+def toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(doc_id, score)`` for all ``docs``; ``labels`` has ``(doc_id, toxic)`` for
+    some of them."""
+    sample, sizes = _training_sample(docs, labels)
     if len(sizes) == 2:
         toxic = np.array([float(r["toxic"]) for r in sample])
         weights, slope, offset = train([r["text"] for r in sample], toxic, sizes[True] / sum(sizes.values()))
