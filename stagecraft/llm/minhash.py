@@ -30,6 +30,7 @@ than all others; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -182,7 +183,7 @@ def _linked_nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
     members = members.join(linkable.select("node"), "node", "left_semi").select("band", "node")
     links, placed, settled = None, members.withColumn("component", F.col("node")), False
     n_nodes = linkable.count()
-    for turn in range(1, 1_000_000):
+    for turn in count(1):
         if links is not None:
             found = components(links)
             placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -234,9 +235,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = stored(bands.groupBy("band").agg(F.min("node").alias("a"), F.max("node").alias("z")).where("a != z"), "shared-bands")
     members = stored(bands.join(shared.select("band"), "band").distinct(), "band-members")
     # one text for each node with candidates; equal sets can be read from any
-    found = signed.join(members.select("node").distinct(), "node").groupBy("node")
+    found = signed.where("doc_id is not null").join(members.select("node").distinct(), "node").groupBy("node")
     chosen = stored(found.agg(F.min(F.struct("doc_id", "sketch")).alias("d")).select("node", "d.*"), "chosen-texts")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(chosen, "doc_id").select("node", "sketch", "text")
+    # tables that grow with the corpus meet texts by a shuffle, never by a broadcast
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(chosen.hint("shuffle_merge"), "doc_id").select("node", "sketch", "text")
     sets = stored(texts.mapInArrow(_sets, "node long, sketch array<long>, shingles array<long>"), "shingle-sets")
     found = stored(_linked_nodes(members, sets), "near-components")
     rows = signed.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -257,7 +259,7 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     kept = near_duplicates(docs).where("kept").groupBy("doc_id").agg(F.count(F.lit(1)).alias("_rows"))
     kept = stored(kept, "kept-ids").withColumnRenamed("doc_id", "_id")
-    joined = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")))
+    joined = docs.join(kept.hint("shuffle_merge"), F.col("doc_id").eqNullSafe(F.col("_id")))
     single, repeated = joined.where("_rows = 1"), joined.where("_rows > 1 and _id is not null")
     nameless = joined.where("_id is null")
     return (
