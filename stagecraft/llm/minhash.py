@@ -30,7 +30,7 @@ than all others; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import count as numbers
 
 import numpy as np
 import pyarrow as pa
@@ -183,7 +183,7 @@ def _linked_nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
     members = members.join(linkable.select("node"), "node", "left_semi").select("band", "node")
     links, placed, settled = None, members.withColumn("component", F.col("node")), False
     n_nodes = linkable.count()
-    for turn in count(1):
+    for turn in numbers(1):
         if links is not None:
             found = components(links)
             placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
