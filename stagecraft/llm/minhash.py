@@ -202,13 +202,17 @@ def _linked_nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
         crowd = placed.join(open_bands.select("band"), "band").join(linkable, "node")
         last = settled or left <= 2 * PAIRS_PER_NODE * n_nodes
         if last:
+            shelves = crowd.groupBy("node").agg(F.collect_set("band").alias("bands"))
+            crowd = crowd.join(shelves, "node")
             other = crowd.select(*[F.col(c).alias(f"other_{c}") for c in crowd.columns])
             apart = (F.col("component") != F.col("other_component")) & (F.col("node") < F.col("other_node"))
             most = F.least("common", "other_common")
             enough = 100 * most >= LEAST_PERCENT * (F.col("n") + F.col("other_n") - most)
             alike = _alike(F.col("sketch"), F.col("other_sketch"))
-            near = crowd.join(other, (F.col("band") == F.col("other_band")) & apart & enough & alike)
-            pairs = near.select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
+            # a pair with several bands in common is taken from the lowest
+            lowest = F.array_min(F.array_intersect("bands", "other_bands")) == F.col("band")
+            near = crowd.join(other, (F.col("band") == F.col("other_band")) & apart & enough & alike & lowest)
+            pairs = near.select(F.col("node").alias("a"), F.col("other_node").alias("b"))
         else:
             outside = 1 - F.col("common") / F.col("n") if turn == 1 else F.lit(0.0)
             order = F.struct(outside, F.xxhash64("node", F.lit(turn)), F.col("node").alias("node"), F.col("component").alias("c"))
