@@ -165,6 +165,15 @@ def test_personal_data():
     ]
 
 
+def test_addresses_with_many_zeros():
+    # made-up addresses
+    zeros = "0" * 5000
+    assert [text for text in (f"{zeros}.1.2.3", f"1.2.3.{zeros}9", f"1.2.3.{zeros}256") if personal_data.base_spans(text)] == [
+        f"{zeros}.1.2.3",
+        f"1.2.3.{zeros}9",
+    ]
+
+
 def test_neighbouring_numbers_are_proposed_singly():
     # made-up addresses and numbers
     text = "10.0.0.25 555 123 4567 and 4111 1111 1111 1111 5500 0000 0000 0004"
