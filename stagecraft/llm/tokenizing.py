@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from tokenizers import Tokenizer
 
 #: Distinct parts remembered by a worker before it starts afresh.
-CACHE_PARTS = 1_000_000
+CACHE_PARTS = 500_000
 
 #: White space for Python that splitting rules may take for ordinary characters.
 _CONTROL = re.compile(r"[\x1c-\x1f]")
