@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from stagecraft.llm import fingerprints, lines, minhash, mixing, packing, personal_data, quality, substrings, token_files, toxicity
 from stagecraft.llm.jobs import tokenizer_file
@@ -197,6 +198,16 @@ def test_neighbouring_cards_are_found(spark):
         assert [text[s["start"] : s["end"]] for s in r["added"]] == [word for word in text.split() if len(word) == 16]
 
 
+def test_personal_data_is_learnt_from_every_document(spark):
+    # made-up phone numbers, only in texts whose hashes are higher than those of all others
+    texts = spark.range(18_000).select("id", F.concat(F.lit("case "), F.lpad(F.col("id").cast("string"), 9, "5")).alias("text"))
+    number = F.concat(F.lit(" +46 70 123 45 67"), F.expr("repeat('1', int(id % 5))"))
+    calls = texts.select("id", F.concat("text", F.lit(" "), F.expr("repeat('x', int(id % 7))"), number).alias("text"))
+    rows = texts.where(F.xxhash64("text") < 0).union(calls.where(F.xxhash64("text") > 0))
+    trees, _ = personal_data.learned_judge(rows)
+    assert trees
+
+
 def toxic_scores(texts):
     """Scores by a machine trained on made-up texts; half of them end in an insult."""
     random = np.random.default_rng(3)
