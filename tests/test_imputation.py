@@ -26,3 +26,16 @@ def test_valid_price_rule(spark):
     )
     ok = {r["order_ref"]: r["price_ok"] for r in imputation.features(df).collect()}
     assert ok == {"1": True, "2": True, "3": False, "4": False, "5": False, "6": False}
+
+
+def test_model_inputs_do_not_grow_with_the_cities(spark):
+    # Made up for the test: order lines from 300 cities.
+    price, city = F.format_string("%d.50", F.col("id") % 9 + 1), F.concat(F.lit("city "), F.col("id") % 300)
+    rows = spark.range(1500).select(F.col("id").cast("string").alias("order_ref"), price.alias("price"), city.alias("city"))
+    rows = rows.select("*", *[F.lit(None).cast("string").alias(c) for c in ["line_no", "url", "tags", "status", "qty", "discount"]])
+    feats = imputation.features(rows)
+    model, _ = imputation.train(feats)
+    unseen = feats.limit(1).withColumn("city_key", F.lit("elsewhere"))
+    row = model.transform(unseen).first()
+    assert row["features"].size == len(imputation.CATEGORICAL + imputation.NUMERIC)
+    assert row["prediction"] > 0
