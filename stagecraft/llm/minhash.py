@@ -22,6 +22,11 @@ heavily edited copies, all similar but not similar enough, from being paired.
 The first pivots are the nodes with the smallest share of such shingles, which
 stand in the middle of their group.
 
+Where many pairs are left, each node is also described by how its set differs from
+the shingles that most of its family has. Two sets that both differ much are similar
+only if they share most differences, so two copies that were edited in different
+places are told apart without their full sets.
+
 Defined results: NULL and empty texts have no shingles and are linked with
 nothing; rows that repeat a text belong together; a NULL id counts as larger
 than all others; an empty table gives an empty result.
@@ -58,6 +63,9 @@ PAIRS_PER_NODE = 4
 SKETCH_WORDS = 3
 MOST_DIFFERENT = 62
 
+#: Length, in 64-bit words, of the bitmap that marks a node's differences.
+MARK_WORDS = 8
+
 #: Links found in a round, per node, below which pivots no longer pay.
 LEAST_YIELD = 0.02
 
@@ -164,6 +172,45 @@ def _alike(x: Column, y: Column) -> Column:
     return sum(differ[1:], differ[0]) <= MOST_DIFFERENT
 
 
+def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        differ, marks = np.zeros(len(batch), np.int64), np.zeros((len(batch), 64 * MARK_WORDS), bool)
+        for i, (shingles, usual) in enumerate(zip(batch.column(1), batch.column(2), strict=True)):
+            other = np.setxor1d(shingles.values.to_numpy(), usual.values.to_numpy(), assume_unique=True)
+            differ[i] = len(other)
+            marks[i, mixed(other.view(np.uint64)) % np.uint64(64 * MARK_WORDS)] = True
+        hidden = differ - marks.sum(1)
+        columns = [batch.column(0), pa.array(differ), pa.array(hidden), _lists(np.packbits(marks, axis=1).view(np.int64))]
+        yield pa.RecordBatch.from_arrays(columns, ["node", "differ", "hidden", "marks"])
+
+
+def _differences(crowd: DataFrame, sets: DataFrame) -> DataFrame:
+    """``(node, differ, hidden, marks)``: in how many shingles a node differs from
+    the usual ones of its family, a bitmap of them, and how many share a bit.
+
+    A family is all nodes that bands connect; usual is what more than half of it has.
+    """
+    heads = crowd.groupBy("band").agg(F.min("node").alias("b"))
+    families = components(crowd.join(heads, "band").select(F.col("node").alias("a"), "b").distinct())
+    members = stored(sets.join(families, "node").select("node", "component", "shingles"), "families")
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("nodes"))
+    shares = members.select("component", F.explode("shingles").alias("s")).groupBy("component", "s").agg(F.count(F.lit(1)).alias("n"))
+    usual = shares.join(sizes, "component").where("2 * n > nodes").groupBy("component").agg(F.collect_list("s").alias("usual"))
+    described = members.join(usual, "component", "left").select("node", "shingles", F.coalesce("usual", F.array().cast("array<long>")))
+    return stored(described.mapInArrow(_marked, "node long, differ long, hidden long, marks array<long>"), "differences")
+
+
+def _differ_alike() -> Column:
+    """False for pairs that share too few differences for a link.
+
+    Sets x and y differ in ``differ + other_differ`` shingles less twice the
+    differences they share; bits in common and hidden ones are at least as many.
+    """
+    shared = sum((F.bit_count(F.col("marks")[i].bitwiseAND(F.col("other_marks")[i])) for i in range(MARK_WORDS)), F.least("hidden", "other_hidden"))
+    apart = F.col("differ") + F.col("other_differ") - 2 * shared
+    return (100 - LEAST_PERCENT) * (F.col("n") + F.col("other_n")) >= (100 + LEAST_PERCENT) * apart
+
+
 def _linkable(sets: DataFrame) -> DataFrame:
     """``(node, sketch, n, common)`` of the nodes that can have a link: ``common``
     of their ``n`` shingles occur in another node."""
@@ -200,8 +247,11 @@ def _linked_nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
         if not left:
             break
         crowd = placed.join(open_bands.select("band"), "band").join(linkable, "node")
-        last = settled or left <= 2 * PAIRS_PER_NODE * n_nodes
+        few = left <= 2 * PAIRS_PER_NODE * n_nodes
+        last = settled or few
         if last:
+            if not few:
+                crowd = crowd.join(_differences(crowd, sets), "node")
             shelves = crowd.groupBy("node").agg(F.collect_set("band").alias("bands"))
             crowd = crowd.join(shelves, "node")
             other = crowd.select(*[F.col(c).alias(f"other_{c}") for c in crowd.columns])
@@ -211,7 +261,7 @@ def _linked_nodes(members: DataFrame, sets: DataFrame) -> DataFrame:
             alike = _alike(F.col("sketch"), F.col("other_sketch"))
             # a pair with several bands in common is taken from the lowest
             lowest = F.array_min(F.array_intersect("bands", "other_bands")) == F.col("band")
-            near = crowd.join(other, (F.col("band") == F.col("other_band")) & apart & enough & alike & lowest)
+            near = crowd.join(other, (F.col("band") == F.col("other_band")) & apart & enough & alike & (F.lit(True) if few else _differ_alike()) & lowest)
             pairs = near.select(F.col("node").alias("a"), F.col("other_node").alias("b"))
         else:
             outside = 1 - F.col("common") / F.col("n") if turn == 1 else F.lit(0.0)

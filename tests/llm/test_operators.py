@@ -54,6 +54,35 @@ def test_near_duplicates(docs):
     assert got == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_few_pairs_of_heavily_edited_copies_are_compared(spark, monkeypatch):
+    # made-up copies of one text, edited in different places: hardly any two are similar enough
+    random = np.random.default_rng(3)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for copy in range(240):
+        edited = list(base)
+        for at in random.choice(30, 4, replace=False) * 5:
+            edited[at] = f"copy{copy}at{at}"
+        texts.append(edited)
+    sets = [{tuple(t[i : i + 5]) for i in range(146)} for t in texts]
+    root = list(range(240))
+    for a in range(240):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                old, new = max(root[a], root[b]), min(root[a], root[b])
+                root = [new if r == old else r for r in root]
+    compared, confirmed = [], minhash._confirmed
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return confirmed(pairs, *others)
+
+    monkeypatch.setattr(minhash, "_confirmed", counted)
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in minhash.near_duplicates(table).collect()} == dict(enumerate(root))
+    assert sum(compared) < 10 * 240
+
+
 def test_one_near_duplicate_stays(docs):
     left = Counter(r["doc_id"] for r in minhash.without_near_duplicates(docs).collect())
     assert left[0] == 1 and left[3] == 1 and 12 not in left and 13 not in left
