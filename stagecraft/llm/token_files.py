@@ -90,8 +90,9 @@ def write_tokens(docs: DataFrame, folder: str, model: str, end_id: int) -> DataF
         with store.open_output_stream(draft) as out:
             shard = _Shard(out)
             for batch in batches:
-                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                    ids = ids_of(text) + closing
+                # one text at a time: a batch of them would stand in memory twice
+                for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
+                    doc_id, ids = doc_id.as_py(), ids_of(text.as_py()) + closing
                     rows.append((doc_id, f"{folder}/{name}", *shard.add(ids), first, len(ids) // 4))
                     first += len(ids) // 4
             shard.close()
@@ -121,51 +122,60 @@ def _frames(path: str) -> tuple[pa.NativeFile, list[tuple[int, int, int, int]]]:
     return file, entries
 
 
+def _read(batch: pa.RecordBatch, shard: dict) -> Iterator[bytes]:
+    """The ids of each document of an index; ``shard`` holds what is open."""
+    for row in batch.to_pylist():
+        if shard.get("path") != row["shard"]:
+            shard["file"], shard["entries"] = _frames(row["shard"])
+            shard["path"], shard["frame"] = row["shard"], None
+        if shard["frame"] != row["frame"]:
+            start, packed, size, checksum = shard["entries"][row["frame"]]
+            shard["file"].seek(start)
+            plain = zstandard.ZstdDecompressor().decompress(shard["file"].read(packed), max_output_size=size)
+            if xxhash.xxh64_intdigest(plain) & 0xFFFFFFFF != checksum:
+                raise ValueError(f"frame {row['frame']} of {row['shard']} is damaged")
+            shard["frame"], shard["plain"] = row["frame"], plain
+        yield shard["plain"][row["place"] : row["place"] + 4 * row["n_tokens"]]
+
+
+def _by_shard(index: DataFrame) -> DataFrame:
+    return index.repartition("shard").sortWithinPartitions("shard", "first")
+
+
 def read_tokens(index: DataFrame) -> DataFrame:
     """``(doc_id, shard, first, ids)`` for the documents of an index, or of any
     part of it. ``ids`` is binary; only the frames that hold them are read."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opened, at, plain, unpacker = None, None, b"", zstandard.ZstdDecompressor()
+        shard = {}
         for batch in batches:
-            found = []
-            for row in batch.to_pylist():
-                if opened != row["shard"]:
-                    (file, entries), opened, at = _frames(row["shard"]), row["shard"], None
-                if at != row["frame"]:
-                    at = row["frame"]
-                    start, packed, size, checksum = entries[at]
-                    file.seek(start)
-                    plain = unpacker.decompress(file.read(packed), max_output_size=size)
-                    if xxhash.xxh64_intdigest(plain) & 0xFFFFFFFF != checksum:
-                        raise ValueError(f"frame {at} of {opened} is damaged")
-                found.append(plain[row["place"] : row["place"] + 4 * row["n_tokens"]])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("shard"), batch.column("first"), pa.array(found, pa.binary())],
-                ["doc_id", "shard", "first", "ids"],
-            )
-
-    ordered = index.repartition("shard").sortWithinPartitions("shard", "first")
-    return ordered.mapInArrow(read, "doc_id long, shard string, first long, ids binary")
+            ids = pa.array(_read(batch, shard), pa.binary())
+            yield pa.RecordBatch.from_arrays([*_places(batch), ids], ["doc_id", "shard", "first", "ids"])
+
+    return _by_shard(index).mapInArrow(read, "doc_id long, shard string, first long, ids binary")
+
+
+def _places(batch: pa.RecordBatch) -> list[pa.Array]:
+    return [batch.column(name) for name in ("doc_id", "shard", "first")]
 
 
 def token_report(index: DataFrame) -> DataFrame:
     """``(doc_id, start, n_tokens, ids_crc32)`` of each document, as read back.
 
-    ``start`` counts the ids of all documents before it, over all shards.
+    ``start`` counts the ids of all documents before it, over all shards. Ids are
+    summed up where they are read, so a task holds one frame of them at a time.
     """
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard = {}
         for batch in batches:
-            ids = [x.as_buffer() for x in batch.column("ids")]
-            sizes = np.array([x.size // 4 for x in ids], np.int64)
-            sums = np.array([zlib.crc32(x) for x in ids], np.int64)
-            columns = [batch.column("doc_id"), batch.column("shard"), batch.column("first"), pa.array(sizes), pa.array(sums)]
+            sums = np.array([(len(ids) // 4, zlib.crc32(ids)) for ids in _read(batch, shard)], np.int64).reshape(-1, 2)
+            columns = [*_places(batch), pa.array(sums[:, 0]), pa.array(sums[:, 1])]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "shard", "first", "n_tokens", "ids_crc32"])
 
     schema = "doc_id long, shard string, first long, n_tokens long, ids_crc32 long"
     shards = index.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = shards.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    read = read_tokens(index).mapInArrow(summed, schema)
+    read = _by_shard(index).mapInArrow(summed, schema)
     return read.join(starts, "shard").select("doc_id", (F.col("before") + F.col("first")).alias("start"), "n_tokens", "ids_crc32")

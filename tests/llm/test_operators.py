@@ -130,6 +130,12 @@ def test_token_files_round_trip(spark, docs):
         at += r["n_tokens"]
 
 
+def test_token_report_reads_and_sums_in_one_pass(spark, docs):
+    index = token_files.write_tokens(docs, scratch_path(spark, "tokens"), tokenizer_file("byte_bpe_50k.json"), 2)
+    plan = token_files.token_report(index)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 def test_packing_is_gapless(docs):
     rows = packing.packed(packing.pieces(docs, tokenizer_file("word_bpe_49k.json"), 0)).collect()
     ends = Counter()
