@@ -184,19 +184,37 @@ def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["node", "differ", "hidden", "marks"])
 
 
+def _families(crowd: DataFrame) -> DataFrame:
+    """``(node, family)`` of the members ``(band, node)``; bands connect a family.
+
+    In each pass every family joins the smallest one that it shares a band with.
+    So a node has one link to follow, however many bands it has in common with others.
+    """
+    shelves = stored(crowd.select("band", F.col("node").alias("family")), "family-bands")
+    nodes = shelves.select(F.col("family").alias("node"), "family").distinct()
+    merged = F.coalesce("component", "family").alias("family")
+    while True:
+        heads = shelves.groupBy("band").agg(F.min("family").alias("head"))
+        nearest = shelves.join(heads, "band").groupBy("family").agg(F.min("head").alias("head"))
+        links = stored(nearest.where("head < family").select(F.col("family").alias("a"), F.col("head").alias("b")), "family-links")
+        if links.isEmpty():
+            return nodes
+        found = components(links).withColumnRenamed("node", "family")
+        nodes = stored(nodes.join(found, "family", "left").select("node", merged), "family-nodes")
+        shelves = stored(shelves.join(found, "family", "left").select("band", merged).distinct(), "family-bands")
+
+
 def _differences(crowd: DataFrame, sets: DataFrame) -> DataFrame:
     """``(node, differ, hidden, marks)``: in how many shingles a node differs from
     the usual ones of its family, a bitmap of them, and how many share a bit.
 
     A family is all nodes that bands connect; usual is what more than half of it has.
     """
-    heads = crowd.groupBy("band").agg(F.min("node").alias("b"))
-    families = components(crowd.join(heads, "band").select(F.col("node").alias("a"), "b").distinct())
-    members = stored(sets.join(families, "node").select("node", "component", "shingles"), "families")
-    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("nodes"))
-    shares = members.select("component", F.explode("shingles").alias("s")).groupBy("component", "s").agg(F.count(F.lit(1)).alias("n"))
-    usual = shares.join(sizes, "component").where("2 * n > nodes").groupBy("component").agg(F.collect_list("s").alias("usual"))
-    described = members.join(usual, "component", "left").select("node", "shingles", F.coalesce("usual", F.array().cast("array<long>")))
+    members = stored(sets.join(_families(crowd), "node").select("node", "family", "shingles"), "families")
+    sizes = members.groupBy("family").agg(F.count(F.lit(1)).alias("nodes"))
+    shares = members.select("family", F.explode("shingles").alias("s")).groupBy("family", "s").agg(F.count(F.lit(1)).alias("n"))
+    usual = shares.join(sizes, "family").where("2 * n > nodes").groupBy("family").agg(F.collect_list("s").alias("usual"))
+    described = members.join(usual, "family", "left").select("node", "shingles", F.coalesce("usual", F.array().cast("array<long>")))
     return stored(described.mapInArrow(_marked, "node long, differ long, hidden long, marks array<long>"), "differences")
 
 

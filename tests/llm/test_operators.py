@@ -83,6 +83,26 @@ def test_few_pairs_of_heavily_edited_copies_are_compared(spark, monkeypatch):
     assert sum(compared) < 10 * 240
 
 
+def test_nodes_with_many_common_bands_have_few_links(spark, monkeypatch):
+    # three families; each node has its family's ten shingles and one of its own
+    random = np.random.default_rng(4)
+    crowd = [(1000 * (node % 3) + int(band), node) for node in range(300) for band in random.choice(200, 20, replace=False)]
+    sets = [(node, [0], [*range(100 * (node % 3), 100 * (node % 3) + 10), 1000 + node]) for node in range(300)]
+    followed, components = [], minhash.components
+
+    def counted(links):
+        followed.append(links.count())
+        return components(links)
+
+    monkeypatch.setattr(minhash, "components", counted)
+    found = minhash._differences(
+        spark.createDataFrame(crowd, "band long, node long"),
+        spark.createDataFrame(sets, "node long, sketch array<long>, shingles array<long>"),
+    )
+    assert sorted((r["node"], r["differ"]) for r in found.collect()) == [(node, 1) for node in range(300)]
+    assert sum(followed) < 2 * 300
+
+
 def test_one_near_duplicate_stays(docs):
     left = Counter(r["doc_id"] for r in minhash.without_near_duplicates(docs).collect())
     assert left[0] == 1 and left[3] == 1 and 12 not in left and 13 not in left
