@@ -56,3 +56,11 @@ def test_merges_compact_by_themselves(spark, odd_dir, scratch):
         trusted.merge_versions(spark, b, path, compact_after=2)
     assert trusted.pending_deltas(spark, path) == 1
     assert _table(spark, path) == rows_of(rules.current_lines(valid).drop("_version"))
+
+
+def test_reading_sorts_rows_once(spark, odd_dir, scratch):
+    valid, _ = rules.clean_orders(spark.read.parquet(f"{odd_dir}/landed_orders.parquet"))
+    for _ in range(2):
+        trusted.merge_versions(spark, valid, f"{scratch}/t")
+    plan = trusted.read_current(spark, f"{scratch}/t")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1
