Split tables: store rows of similar length together

Symptom: split_notes_report spends nearly all its CPU time on writing one column per word of the longest note (1,399 columns), though most notes have a few words or none.
Evidence: 146 of about 150 CPU seconds for 1,000,000 rows go into that write; a profile shows them in Parquet's handling of NULL cells and in setting cells to NULL.
Fix: rows are written in groups of similar token counts, and the files of a group leave out columns it never fills. Spark still reads one table with every column.
Effect: at 1 GB of input CPU 1533 -> 571 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.50 GB, longest task 128 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6702 -> 1732 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 8.95 GB, longest task 253 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1730 -> 578 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.49 GB, longest task 146 -> 14 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -494,7 +494,7 @@ def note_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split the notes into one column per word, store that table, and report how
     full each of its columns is."""
     orders = _orders(spark, tables_dir)
-    split.split_column(orders, "note", " ").write.parquet(scratch_folder(spark, "note-words"))
+    split.write_split(orders, "note", " ", scratch_folder(spark, "note-words"))
     return split.split_report(orders, "note", " ")
 
 

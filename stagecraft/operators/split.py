@@ -8,6 +8,14 @@ from pyspark.sql import types as T
 
 from .names import col, dtype_of
 
+#: Values written together have at most this many times more tokens than the
+#: shortest of them.
+GROUP_RATIO = 8
+
+#: Values of up to this many tokens are one group: another pass over the table
+#: would cost more than their unfilled cells.
+NARROW = 64
+
 
 def token_count(c: Column, pattern: str) -> Column:
     """Tokens of ``c`` split at every match of ``pattern``, empty tokens
@@ -50,6 +58,27 @@ def split_column(
     return df.select(*out)
 
 
+def write_split(df: DataFrame, column: str, pattern: str, path: str) -> None:
+    """Write the table that :func:`split_column` makes to a new Parquet folder.
+
+    Parquet spends time on every cell, filled or not, and few values are nearly as
+    long as the longest. So rows are written in groups of similar token counts, and
+    the files of a group leave out the columns that it never fills. The table still
+    has every column: the widest rows are written first, with a ``_common_metadata``
+    file from which Spark takes the schema. Other readers merge the files' schemas.
+    """
+    width = split_width(df, column, pattern)
+    wide = split_column(df, column, pattern, width)
+    tokens = F.greatest(token_count(col(column), pattern), F.lit(0))
+    most = width
+    while most >= 0:
+        least = most // GROUP_RATIO + 1 if most > NARROW else 0
+        rows = wide.where(tokens.between(least, most)).drop(*[f"{column}_{i}" for i in range(most, width)])
+        summary = "COMMON_ONLY" if most == width else "NONE"
+        rows.write.mode("append").option("parquet.summary.metadata.level", summary).parquet(path)
+        most = least - 1
+
+
 def split_report(df: DataFrame, column: str, pattern: str) -> DataFrame:
     """``(position, column_name, n_filled, n_distinct)`` for each column that
     :func:`split_column` adds.

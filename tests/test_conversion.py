@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from stagecraft.operators.split import split_column, split_report
+from collections import Counter
+from pathlib import Path
+
+import pyarrow.parquet as pq
+
+from stagecraft.operators.split import split_column, split_report, write_split
 from stagecraft.sources.conversion import converted_columns, write_csv_as_json
 
 FILES = {
@@ -41,3 +46,23 @@ def test_split_into_thousands_of_columns(spark, scratch):
         values = [row[r["column_name"]] for row in rows if row[r["column_name"]] is not None]
         assert (r["n_filled"], r["n_distinct"]) == (len(values), len(set(values)))
     assert split_report(df.where("note is null"), "note", " ").count() == 0
+
+
+def test_split_table_stores_few_empty_cells(spark, scratch):
+    """One long value does not make every other row as wide in the files."""
+    notes = [" ".join(["w"] * 1200), " ".join(["v"] * 100), *["a  b", "   ", "", None, "a", "a"] * 50]
+    df = spark.createDataFrame([(n, "old", i % 9) for i, n in enumerate(notes)], "note string, note_70 string, id int")
+    write_split(df, "note", " ", f"{scratch}/wide")
+    stored, expected = spark.read.parquet(f"{scratch}/wide"), split_column(df, "note", " ")
+    assert stored.schema == expected.schema
+    assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, expected.collect()))
+    files = [pq.read_metadata(f) for f in Path(f"{scratch}/wide").glob("part-*")]
+    assert max(f.num_columns for f in files) == len(expected.columns)
+    assert sum(f.num_rows * f.num_columns for f in files) < 30 * len(notes)
+
+
+def test_split_table_without_values(spark, scratch):
+    rows = spark.createDataFrame([(None, 1), (None, 1)], "note string, id int")
+    for name, df in {"nulls": rows, "empty": rows.limit(0)}.items():
+        write_split(df, "note", " ", f"{scratch}/{name}")
+        assert spark.read.parquet(f"{scratch}/{name}").collect() == df.collect()
