Repeated word sequences: shuffle texts twice instead of four times

Symptom: op10_substring_dedup shuffles almost eight times as much as it reads.
Evidence: of 3,998 MB shuffled for 0.51 GB of documents, more than half is whole texts, which meet a list of word windows in four joins; the rest is the windows.
Fix: one search step fewer, starting with windows of half the full length; the first step reads the texts where they lie, and the second takes one copy of each text, so its windows need no shuffle to drop repeats. Results are the same.
Effect: at 0.6 GB of input CPU 604 -> 406 s, shuffle 2.22 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 3.67 -> 3.04 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 226 -> 271 MB; at 6 GB of input CPU 4120 -> 2864 s, shuffle 43.28 -> 26.92 GB, spill 0.00 -> 0.00 GB, read 37.29 -> 30.79 GB, longest task 10 -> 26 s, peak JVM execution memory of a task 537 -> 604 MB; with hot keys, at 0.6 GB of input CPU 495 -> 325 s, shuffle 1.07 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 0.96 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 303 -> 305 MB.

@@ -3,12 +3,11 @@
 A word goes if any window of ``WINDOW_WORDS`` consecutive words that covers it also
 starts somewhere else, in another document or the same one.
 
-Windows are found level by level, each about twice as long as the last. A long
-window can only repeat if the shorter ones inside it do. So each document first
-reports short windows: of those inside every full window the one with the
-smallest hash, which is the same one wherever the full window stands. Only full
-windows whose short one occurs elsewhere are extended, and compared as a whole on
-the next level. Few positions survive a level, and nothing that repeats is lost.
+Windows are found in two steps, so that few of them travel. A full window can only
+repeat if the shorter ones inside it do. So each document first reports windows of
+half the length: of those inside every full window the one with the smallest hash,
+which is the same one wherever the full window stands. Only full windows whose half
+one occurs elsewhere are then compared as a whole, and nothing that repeats is lost.
 
 Equal texts are compared once; with a second copy, all their windows repeat.
 Occurrences are counted by aggregates that combine inside every task, so a
@@ -39,18 +38,13 @@ def _chosen(short: np.ndarray, inside: int) -> np.ndarray:
     return view.argmin(1) + np.arange(len(view))
 
 
-def _levels(full: int) -> list[int]:
-    """Window lengths, each at most twice the one before; the last is ``full``."""
-    return [-(-full // 4), -(-full // 2), full]
+def _occurrences(docs: DataFrame, full: int) -> DataFrame:
+    """``(body, window, at)``: the windows that may repeat.
 
-
-def _occurrences(docs: DataFrame, level: int, lengths: list[int]) -> DataFrame:
-    """``(body, window, at)``: the windows of one level that may still repeat.
-
-    docs: ``(body, text, alive)``; ``alive`` holds the windows of the level
-    before that occur elsewhere, as their places.
+    docs: ``(body, text)`` for windows of half the length, or ``(body, text, alive)``
+    for full ones; ``alive`` holds the places of half windows that occur elsewhere.
     """
-    width, full = lengths[level], lengths[-1]
+    half, whole = -(-full // 2), "alive" in docs.columns
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -59,13 +53,13 @@ def _occurrences(docs: DataFrame, level: int, lengths: list[int]) -> DataFrame:
             for i, (a, b) in enumerate(zip(first[:-1], first[1:], strict=True)):
                 if b - a < full:
                     continue
-                places = _chosen(window_hashes(hashes[a:b], width), full - width + 1)
-                if level:
-                    before = lengths[level - 1]
-                    short = _chosen(window_hashes(hashes[a:b], before), full - before + 1)
-                    places = places[np.isin(short, batch.column(2)[i].values.to_numpy())]
+                windows = window_hashes(hashes[a:b], half)
+                places = _chosen(windows, full - half + 1)
+                if whole:
+                    places = np.flatnonzero(np.isin(places, batch.column(2)[i].values.to_numpy()))
+                    windows = window_hashes(hashes[a:b], full)
                 places = np.unique(places)
-                out.append((np.full(len(places), i), window_hashes(hashes[a:b], width)[places], places))
+                out.append((np.full(len(places), i), windows[places], places))
             rows, windows, places = (np.concatenate(x) for x in zip(*out, strict=True)) if out else [np.empty(0, np.int64)] * 3
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(rows)), pa.array(windows.view(np.int64)), pa.array(places.astype(np.int32))],
@@ -90,19 +84,12 @@ def repeated_windows(docs: DataFrame, full: int = WINDOW_WORDS) -> DataFrame:
     texts = docs.where("text is not null").select(F.xxhash64("text").alias("body"), F.col("doc_id").cast("long"), "text")
     # one row of each text speaks for its copies
     known = stored(texts.groupBy("body").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("speaker")), "text-copies")
-    copied = known.where("copies > 1").select(F.col("body").alias("_body"), "speaker")
-    single = texts.join(copied, texts["body"] == copied["_body"], "left")
-    single = single.where("_body is null or doc_id <=> speaker").select("body", "text")
-    lengths = _levels(full)
-    found = stored(_occurrences(single.withColumn("alive", F.lit(None).cast("array<int>")), 0, lengths).distinct(), "windows")
-    for level in range(1, len(lengths)):
-        alive = stored(_repeated(found), "repeated-windows")
-        if alive.isEmpty():
-            break
-        again = texts.join(alive, "body").select("body", "text", "alive")
-        found = stored(_occurrences(again, level, lengths).distinct(), "windows")
-    alive = _repeated(found)
-    return stored(known.where("copies > 1").select("body", "copies").join(alive, "body", "full"), "repeated-windows")
+    halves = stored(_occurrences(texts.select("body", "text"), full).distinct(), "windows")
+    alive = stored(_repeated(halves).join(known, "body").select("body", F.col("speaker").alias("doc_id"), "alive"), "repeated-windows")
+    # by id too, so that the copies of a frequent text do not meet in one task
+    again = texts.join(alive, (texts["body"] == alive["body"]) & texts["doc_id"].eqNullSafe(alive["doc_id"]))
+    found = stored(_occurrences(again.select(texts["body"], "text", "alive"), full), "windows")
+    return stored(known.where("copies > 1").select("body", "copies").join(_repeated(found), "body", "full"), "repeated-windows")
 
 
 def without_repeats(docs: DataFrame, full: int = WINDOW_WORDS) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -108,7 +109,7 @@ def test_one_near_duplicate_stays(docs):
     assert left[0] == 1 and left[3] == 1 and 12 not in left and 13 not in left
 
 
-def test_repeated_substrings(docs):
+def check_substrings(docs):
     rows = docs.collect()
     seen = Counter(tuple(words(r["text"])[i : i + 35]) for r in rows for i in range(len(words(r["text"])) - 34))
     expected = Counter()
@@ -119,6 +120,36 @@ def test_repeated_substrings(docs):
     assert Counter(map(tuple, substrings.without_repeats(docs).collect())) == expected
 
 
+def test_repeated_substrings(docs):
+    check_substrings(docs)
+
+
+def test_repeated_substrings_with_odd_ids(spark):
+    """Made-up texts whose ids are missing, repeated, or shared by different texts."""
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(90)) for name in "abcd")
+    shared = " ".join(a.split()[20:60])
+    rows = [(None, a), (None, a), (1, a), (1, f"{b} {shared}"), (2, c), (2, c), (3, f"{d} {c} {d}"), (3, None), (None, None), (4, "")]
+    check_substrings(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+
+
+def test_texts_are_shuffled_twice_to_find_repeated_substrings(docs, monkeypatch, capsys):
+    """Once to compare those that may repeat something, once to cut the repeats."""
+    plain = docs.sparkSession.createDataFrame(docs.collect(), SCHEMA)
+    stored = substrings.stored
+
+    def explained(df, name):
+        df.explain("formatted")
+        return stored(df, name)
+
+    monkeypatch.setattr(substrings, "stored", explained)
+    docs.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        substrings.without_repeats(plain).explain("formatted")
+    finally:
+        docs.sparkSession.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*\btext#", capsys.readouterr().out)) == 2
+
+
 def test_repeated_lines(docs):
     got = {r["doc_id"]: r["text"] for r in lines.without_repeated_lines(docs).collect()}
     by_id = {r["doc_id"]: r["text"] for r in docs.collect()}
